@@ -20,7 +20,9 @@ from tagspark.functions.tags import (
 )
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
 
-EMPTY_TAGS = F.array().cast("array<string>")
+def empty_tags() -> Column:
+    """An empty string array."""
+    return F.array().cast("array<string>")
 
 
 def project_profile(loads: DataFrame, did: str = "did", tags: str = "tags", os: str = "os") -> DataFrame:
@@ -114,7 +116,7 @@ def list_keys(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def _tag_pieces(tags: list[str]) -> Column:
     pieces = list(dict.fromkeys(tags))
-    return F.array(*[F.lit(t) for t in pieces]).cast("array<string>") if pieces else EMPTY_TAGS
+    return F.array(*[F.lit(t) for t in pieces]).cast("array<string>") if pieces else empty_tags()
 
 
 def add_tags(profiles: DataFrame, keys: DataFrame, tags: list[str], key_rows: int | None = None,
@@ -126,7 +128,7 @@ def add_tags(profiles: DataFrame, keys: DataFrame, tags: list[str], key_rows: in
     with just these tags and no ``os``. Idempotent.
     """
     t = _tag_pieces(tags)
-    a0 = F.coalesce(F.col("tags"), EMPTY_TAGS)
+    a0 = F.coalesce(F.col("tags"), empty_tags())
     return merge_changes(
         profiles, keys.select("_id"), "_id",
         update={"tags": F.concat(a0, F.array_except(t, a0))},
