@@ -46,6 +46,8 @@ def duck(sf_dir):
 
 
 def canon_value(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):
@@ -54,8 +56,6 @@ def canon_value(v):
         return tuple(sorted((k, canon_value(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(canon_value(x) for x in v)
     return v
 
 
