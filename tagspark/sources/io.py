@@ -89,15 +89,32 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# CSV options that keep text exactly: a header, doubled quotes, and no trimming of
+# leading or trailing spaces (which Spark's CSV writer does by default).
+_CSV_TEXT_AS_IS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a collection as CSV with a header, nested values as JSON text."""
-    arrays_as_json(df).write.mode("errorifexists").option("header", "true").csv(path)
-    return df.sparkSession.read.option("header", "true").csv(path)
+    """Write a collection as CSV with a header, nested values as JSON text; return the
+    records read back.
+
+    Quotes inside fields are doubled, and empty strings are written as empty fields, so
+    both null and ``''`` read back as null.
+    """
+    (arrays_as_json(df).write.mode("errorifexists")
+     .options(**_CSV_TEXT_AS_IS).option("emptyValue", "")
+     .csv(path))
+    return df.sparkSession.read.options(**_CSV_TEXT_AS_IS).csv(path)
 
 
 def import_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load CSV with a header, names from the header and types inferred, into Parquet."""
-    df = spark.read.option("header", "true").option("inferSchema", "true").csv(source)
+    df = spark.read.options(**_CSV_TEXT_AS_IS).option("inferSchema", "true").csv(source)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
