@@ -43,3 +43,70 @@ def write_state(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     path = new_state_path(spark, name)
     df.write.mode("errorifexists").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+# Per-batch outputs of streaming jobs.
+#
+# A micro-batch may run twice: once before a failure and again on restart, with the same
+# batch id and the same input. Each attempt writes to its own folder
+# ``<root>/batch=<id>/attempt=<uuid>``; Spark's ``_SUCCESS`` marker commits it. A batch
+# with a committed attempt is never written again, and readers take one committed attempt
+# per batch, so nothing is lost, doubled or deleted.
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _hadoop_fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The committed attempt folder of ``batch_id`` under ``root``, if any."""
+    for d in sorted(_list_dirs(spark, f"{root.rstrip('/')}/batch={batch_id}")):
+        if _exists(spark, f"{d}/_SUCCESS"):
+            return d
+    return None
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write a micro-batch's output unless that batch is already committed; return the
+    committed folder."""
+    done = committed_attempt(df.sparkSession, root, batch_id)
+    if done is not None:
+        return done
+    path = f"{root.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id to committed attempt folder, for every committed batch under ``root``."""
+    out: dict[int, str] = {}
+    for d in _list_dirs(spark, root):
+        name = d.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch="):
+            bid = int(name.split("=", 1)[1])
+            done = committed_attempt(spark, root, bid)
+            if done is not None:
+                out[bid] = done
+    return out
+
+
+def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed batch outputs under ``root`` as one table (empty if none)."""
+    paths = list(committed_batches(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
