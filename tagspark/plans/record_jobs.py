@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagspark.operators import tag_records as R
 from tagspark.sources.io import read_table
@@ -59,3 +60,18 @@ def merge_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_record_lines(read_table(spark, data_dir, "tag_docs"),
                               read_table(spark, data_dir, "tag_record_lines"))
 
+
+
+def tag_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merge job's counters: lines read, lines of three characters or fewer (skipped),
+    accepted and rejected lines, and the distinct keys the accepted lines touch."""
+    lines = read_table(spark, data_dir, "tag_record_lines")
+    ok = R.record_is_well_formed(F.lower(F.col("value")))
+    key, _ = R.cut_record("value")
+    return lines.agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines_read"),
+        F.count_if(F.char_length("value") <= 3).cast("bigint").alias("skipped"),
+        F.count_if(ok).cast("bigint").alias("accepted"),
+        F.count_if((F.char_length("value") > 3) & ~ok).cast("bigint").alias("rejected"),
+        F.count_distinct(F.when(ok, key)).cast("bigint").alias("keys"),
+    )

@@ -64,3 +64,13 @@ SELECT coalesce(d._id, c._id) AS _id,
        END AS tags
 FROM tag_docs d FULL OUTER JOIN ch c ON d._id = c._id
 """
+
+TAG_RECORD_COUNTS_SQL = f"""
+WITH l AS (SELECT value, lower(value) AS v FROM tag_record_lines)
+SELECT count(*) AS lines_read,
+       count(*) FILTER (WHERE length(value) <= 3) AS skipped,
+       count(*) FILTER (WHERE {_WELL_FORMED}) AS accepted,
+       count(*) FILTER (WHERE length(value) > 3 AND NOT ({_WELL_FORMED})) AS rejected,
+       count(DISTINCT CASE WHEN {_WELL_FORMED} THEN {_KEY} END) AS keys
+FROM l
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("dedupe_tag_record_lines", S.DEDUPE_TAG_RECORD_LINES_SQL),
     ("tag_lines_per_hour", S.TAG_LINES_PER_HOUR_SQL),
     ("merge_tag_record_lines", S.MERGE_TAG_RECORD_LINES_SQL),
+    ("tag_record_counts", S.TAG_RECORD_COUNTS_SQL),
 ]
 
 
