@@ -50,7 +50,7 @@ def join_tags(c: Column | str) -> Column:
 
 
 def _stripped(t: Column) -> Column:
-    return F.regexp_replace(t, "_+$", "")
+    return F.rtrim(t, F.lit("_"))
 
 
 def tag_prefix(t: Column | str) -> Column:
@@ -63,8 +63,33 @@ def tag_label(t: Column | str) -> Column:
     stripped; null when no ``_`` remains. ``'td_a_b'`` gives ``'a'``, ``'td__x'`` gives ``''``.
     """
     s = _stripped(as_col(t))
-    rest = F.substring(s, F.instr(s, "_") + 1, F.lit(2147483647))
-    return F.when(s.contains("_"), F.substring_index(rest, "_", 1))
+    return F.when(s.contains("_"), F.substring_index(F.substring_index(s, "_", 2), "_", -1))
+
+
+def provider_key(t: Column | str, providers=DEFAULT_PROVIDERS) -> Column:
+    """The provider key a tag is filed under, or null when its prefix has none or it has no
+    label. Plain string functions only, so it stays cheap per element."""
+    s = _stripped(as_col(t))
+    prefix = F.substring_index(s, "_", 1)
+    key = None
+    for k, prefixes in providers:
+        cond = prefix.isin(*[F.lit(p) for p in prefixes])
+        key = F.when(cond, F.lit(k)) if key is None else key.when(cond, F.lit(k))
+    return F.when(s.contains("_"), key)
+
+
+def provider_entries(tags: Column | str, providers=DEFAULT_PROVIDERS) -> Column:
+    """Each tag, in order, as ``struct(key, label)``: its provider key (null if none) and
+    label. Null tags give ``[]``. Parse once, then pick labels per key with
+    :func:`labels_under`."""
+    arr = F.coalesce(as_col(tags), F.array().cast("array<string>"))
+    return F.transform(arr, lambda t: F.struct(provider_key(t, providers).alias("key"), tag_label(t).alias("label")))
+
+
+def labels_under(entries: Column | str, key: str) -> Column:
+    """Labels of the entries filed under ``key``, in tag order with repeats."""
+    kept = F.filter(as_col(entries), lambda e: F.coalesce(e["key"] == F.lit(key), F.lit(False)))
+    return F.transform(kept, lambda e: e["label"])
 
 
 def provider_labels(tags: Column | str, prefixes: tuple[str, ...]) -> Column:
@@ -73,13 +98,7 @@ def provider_labels(tags: Column | str, prefixes: tuple[str, ...]) -> Column:
     Tags with no ``_`` left after stripping trailing ``_`` carry no label and are skipped.
     Null tags give ``[]``.
     """
-    arr = F.coalesce(as_col(tags), F.array().cast("array<string>"))
-    prefix_set = [F.lit(p) for p in prefixes]
-    kept = F.filter(
-        arr,
-        lambda t: F.coalesce(_stripped(t).contains("_") & tag_prefix(t).isin(*prefix_set), F.lit(False)),
-    )
-    return F.transform(kept, lambda t: tag_label(t))
+    return labels_under(provider_entries(tags, (("__k", tuple(prefixes)),)), "__k")
 
 
 def tags_by_provider(tags: Column | str, providers=DEFAULT_PROVIDERS) -> Column:
@@ -88,6 +107,7 @@ def tags_by_provider(tags: Column | str, providers=DEFAULT_PROVIDERS) -> Column:
     The map always has all keys of ``providers``; null tags give empty lists everywhere.
     Runs as a per-row expression, so it needs no shuffle.
     """
+    entries = provider_entries(tags, providers)
     keys = F.array(*[F.lit(k) for k, _ in providers])
-    values = F.array(*[provider_labels(tags, prefixes) for _, prefixes in providers])
+    values = F.array(*[labels_under(entries, k) for k, _ in providers])
     return F.map_from_arrays(keys, values)

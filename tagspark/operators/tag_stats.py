@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.functions.ids import normalize_device_id
-from tagspark.functions.tags import DEFAULT_PROVIDERS, join_tags, provider_labels, tag_label, tag_prefix
+from tagspark.functions.tags import DEFAULT_PROVIDERS, join_tags, labels_under, provider_entries, provider_key, tag_label, tag_prefix
 
 
 def _count_equal(arr: Column, value: Column) -> Column:
@@ -56,8 +56,15 @@ def tag_frequency(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _provider_columns(providers) -> list[Column]:
-    return [provider_labels("tags", prefixes).alias(f"__p{i}") for i, (_, prefixes) in enumerate(providers)]
+def _with_provider_columns(profiles: DataFrame, providers, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus ``__p<i>``: the labels under the i-th provider key.
+
+    Tags are parsed once into ``(key, label)`` entries in a first projection; the per-key
+    label lists are picked from it in a second, which Spark keeps separate because the
+    entries are used several times.
+    """
+    parsed = profiles.select(*keep, provider_entries("tags", providers).alias("__e"))
+    return parsed.select(*keep, *[labels_under("__e", k).alias(f"__p{i}") for i, (k, _) in enumerate(providers)])
 
 
 def _one_row_per_provider(agg_row: DataFrame, providers, fields: list[str]) -> DataFrame:
@@ -75,7 +82,7 @@ def provider_reach(profiles: DataFrame, providers=DEFAULT_PROVIDERS) -> DataFram
     All keys are counted in one pass: a global aggregation whose partial sums are combined
     on each executor, then unpivoted into one row per key (zeros included).
     """
-    labelled = profiles.select(*_provider_columns(providers))
+    labelled = _with_provider_columns(profiles, providers)
     aggs = []
     for i in range(len(providers)):
         arr = F.col(f"__p{i}")
@@ -87,16 +94,20 @@ def provider_reach(profiles: DataFrame, providers=DEFAULT_PROVIDERS) -> DataFram
 def approx_devices_per_provider(profiles: DataFrame, providers=DEFAULT_PROVIDERS, rsd: float = 0.01) -> DataFrame:
     """Per provider key: estimated distinct ``_id`` holding at least one of its labels.
 
-    One HyperLogLog++ sketch per key (relative standard deviation ``rsd``), merged across
-    partitions; an empty key gives exactly 0.
+    Each profile gives one ``(provider, _id)`` row per key it has labels under; one
+    HyperLogLog++ sketch per key (relative standard deviation ``rsd``) is built from
+    partial sketches merged across partitions. Keys no profile reaches give exactly 0.
     """
-    labelled = profiles.select("_id", *_provider_columns(providers))
-    aggs = [
-        F.approx_count_distinct(F.when(F.size(F.col(f"__p{i}")) > 0, F.col("_id")), rsd)
-        .cast("double").alias(f"devices_{i}")
-        for i in range(len(providers))
-    ]
-    return _one_row_per_provider(labelled.agg(*aggs), providers, ["devices"])
+    labelled = _with_provider_columns(profiles, providers, keep=("_id",))
+    entries = F.array(
+        *[F.struct(F.lit(k).alias("provider"), F.size(F.col(f"__p{i}")).alias("n")) for i, (k, _) in enumerate(providers)]
+    )
+    reached = labelled.select("_id", F.inline(entries)).where(F.col("n") > 0)
+    sketches = reached.groupBy("provider").agg(F.approx_count_distinct("_id", rsd).alias("__d"))
+    keys = profiles.sparkSession.createDataFrame([(k,) for k, _ in providers], "provider string")
+    return keys.join(F.broadcast(sketches), "provider", "left").select(
+        "provider", F.coalesce(F.col("__d"), F.lit(0)).cast("double").alias("devices")
+    )
 
 
 def provider_label_audience(profiles: DataFrame, providers=DEFAULT_PROVIDERS) -> DataFrame:
@@ -105,7 +116,7 @@ def provider_label_audience(profiles: DataFrame, providers=DEFAULT_PROVIDERS) ->
     Labels are de-duplicated within each profile before the aggregation, so the shuffle
     carries one partial row per (provider, label) and partition.
     """
-    labelled = profiles.select(*_provider_columns(providers))
+    labelled = _with_provider_columns(profiles, providers)
     entries = F.array(
         *[F.struct(F.lit(k).alias("provider"), F.col(f"__p{i}").alias("labels")) for i, (k, _) in enumerate(providers)]
     )
@@ -121,13 +132,10 @@ def provider_label_audience(profiles: DataFrame, providers=DEFAULT_PROVIDERS) ->
 
 def tag_hygiene(profiles: DataFrame, providers=DEFAULT_PROVIDERS) -> DataFrame:
     """Per profile with non-null tags: size, empty, repeated and provider-unusable elements."""
-    known = [F.lit(p) for _, prefixes in providers for p in prefixes]
     arr = F.col("tags")
 
     def unusable(t: Column) -> Column:
-        stripped = F.regexp_replace(t, "_+$", "")
-        usable = stripped.contains("_") & tag_prefix(t).isin(*known)
-        return ~F.coalesce(usable, F.lit(False))
+        return provider_key(t, providers).isNull()
 
     return profiles.where(arr.isNotNull()).select(
         "_id",

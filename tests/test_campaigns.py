@@ -66,7 +66,7 @@ def table_rows(df):
 @pytest.fixture(scope="module")
 def real(spark, data_root):
     out = {}
-    for sf in ("sf0.001", "sf0.01"):
+    for sf in ("sf0.001", "sf0.01", "sf0.1"):
         d = f"{data_root}/{sf}"
         tabs = [read_table(spark, d, t) for t in ("profile_store", "id_list_lines", "tag_campaigns")]
         out[sf] = (d, replay(*[t.collect() for t in tabs]))
@@ -79,7 +79,8 @@ def test_apply_matches_replay(spark, real, sf):
     assert table_rows(J.apply_tag_campaigns(spark, d)) == final
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+# sf0.01 holds no get campaign; sf0.1 holds seven.
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
 def test_get_results_match_replay(spark, real, sf):
     d, (_, answers) = real[sf]
     got = sorted(((r.campaign_id, r.id, r.tags) for r in J.campaign_get_results(spark, d).collect()), key=repr)
