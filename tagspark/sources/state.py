@@ -7,8 +7,8 @@ lineage, so a lost executor recomputes from the written files, not from the whol
 of joins that produced them.
 
 The folder lives under the session's checkpoint folder (``spark.checkpoint.dir``), which a
-cluster points at shared storage. Only when the session names none (a local test run) is a
-fresh local folder made and set as the checkpoint folder.
+cluster points at shared storage. Only a local session that names none (a test run) gets a
+fresh local folder as its checkpoint folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def state_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="tagspark-state-")
     sc.setCheckpointDir(root)
     return (sc.getCheckpointDir() or root).rstrip("/")
