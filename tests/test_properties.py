@@ -55,3 +55,31 @@ def test_remove_is_idempotent_and_strategy_free(spark, profiles, keys, pieces):
     large = P.remove_tags(table.repartition(3), k, pieces, key_rows=None)
     assert _rows(small) == _rows(large)
     assert _rows(P.remove_tags(small, k, pieces, key_rows=len(keys))) == _rows(small)
+
+
+def test_pages_concatenate_to_the_full_order(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from tagspark.operators import query as Q
+    from tagspark.sources.io import read_table
+
+    articles = read_table(spark, sf_dir, "articles").select("_id", "likes")
+    order = Q.order_by([("likes", -1)])
+    full = [(r["_id"], r.pos) for r in Q.with_position(articles, order).orderBy("pos").collect()]
+    size = 97
+    pages = []
+    for no in range((len(full) + size - 1) // size + 1):
+        pages += [(r["_id"], r.pos) for r in Q.paginate(articles, order, no, size).orderBy("pos").collect()]
+    assert pages == full
+    assert Q.paginate(articles, order, 0, 5, where=F.lit(False)).count() == 0
+
+
+def test_first_match_and_misses_split_the_keys(spark, sf_dir):
+    from tagspark.sources.io import lookup_keys, read_table
+
+    keys = lookup_keys(read_table(spark, sf_dir, "id_list_lines")).select("key")
+    docs = read_table(spark, sf_dir, "tag_docs")
+    hits = P.first_by_key(keys, docs).count()
+    misses = P.key_misses(keys, docs).count()
+    assert hits + misses == keys.count()
+    assert P.first_by_key(keys.repartition(5), docs.repartition(3)).count() == hits
