@@ -61,7 +61,6 @@ def merge_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "tag_record_lines"))
 
 
-
 def tag_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge job's counters: lines read, lines of three characters or fewer (skipped),
     accepted and rejected lines, and the distinct keys the accepted lines touch."""
