@@ -119,13 +119,19 @@ def campaign_changes(events: DataFrame) -> DataFrame:
 def apply_campaigns(profiles: DataFrame, events: DataFrame, change_rows: int | None = None,
                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The profile table after every add and remove campaign, in order."""
-    changes = campaign_changes(events)
+    return apply_campaign_changes(profiles, campaign_changes(events), change_rows, broadcast_rows)
+
+
+def apply_campaign_changes(profiles: DataFrame, changes: DataFrame, change_rows: int | None = None,
+                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                           change_bytes: int | None = None) -> DataFrame:
+    """Apply per-device campaign changes (from :func:`campaign_changes`) to the profile table."""
     return merge_changes(
         profiles, changes, "_id",
         update={"tags": _final_tags(F.col("tags"), F.col("has_add"), F.col("removed"), F.col("appended"))},
         insert={"tags": _final_tags(F.lit(None).cast("array<string>"), F.col("has_add"), F.col("removed"),
                                     F.col("appended"))},
-        change_rows=change_rows, broadcast_rows=broadcast_rows,
+        change_rows=change_rows, broadcast_rows=broadcast_rows, change_bytes=change_bytes,
     )
 
 

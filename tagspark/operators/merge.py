@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Change sets up to this many rows are broadcast. At ~100 bytes a row this stays well
 # under the default broadcast memory budget; larger sets take the shuffle join.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Change sets whose rows carry arrays are also measured; above this many bytes of JSON
+# text they take the shuffle join whatever their row count.
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 _IN_TABLE = "__in_table"
 _IN_CHANGE = "__in_change"
@@ -35,6 +38,13 @@ def _null_of(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast(df.schema[name].dataType)
 
 
+def change_set_size(changes: DataFrame) -> tuple[int, int]:
+    """Rows of a change set and its size as JSON text in bytes, from one aggregation."""
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in changes.columns])))
+    row = changes.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return int(row[0]), int(row[1])
+
+
 def merge_changes(
     table: DataFrame,
     changes: DataFrame,
@@ -43,15 +53,21 @@ def merge_changes(
     insert: Mapping[str, Column] | None,
     change_rows: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    change_bytes: int | None = None,
 ) -> DataFrame:
     """Apply ``changes`` (one row per ``key``) to ``table``; see the module docstring.
 
     ``update`` maps table columns to their new value on matched rows and may use change
     columns; ``insert`` maps table columns to their value on inserted rows and may use only
     change columns (absent columns are null). ``insert=None`` inserts nothing.
+    ``change_bytes``, when given (see :func:`change_set_size`), must also be within
+    ``DEFAULT_BROADCAST_BYTES`` for the broadcast shape.
     """
     out_cols = table.columns
-    small = change_rows is not None and change_rows <= broadcast_rows
+    small = (
+        change_rows is not None and change_rows <= broadcast_rows
+        and (change_bytes is None or change_bytes <= DEFAULT_BROADCAST_BYTES)
+    )
     if small:
         return _merge_broadcast(table, changes, key, update, insert, out_cols)
     return _merge_full_outer(table, changes, key, update, insert, out_cols)

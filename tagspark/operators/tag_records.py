@@ -108,7 +108,8 @@ def object_id_of(key: Column) -> Column:
 
 
 def merge_into_docs(docs: DataFrame, new_tags: DataFrame, change_rows: int | None = None,
-                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                    change_bytes: int | None = None) -> DataFrame:
     """Extend each key's document with its new tags, inserting documents for new keys.
 
     ``new_tags`` has one row per ``key``. The target document of a key is the one with the
@@ -127,7 +128,7 @@ def merge_into_docs(docs: DataFrame, new_tags: DataFrame, change_rows: int | Non
         docs, changes, "_id",
         update={"tags": F.concat(old, F.array_except(F.col("__new"), old))},
         insert={"did": F.col("__did"), "tags": F.col("__new")},
-        change_rows=change_rows, broadcast_rows=broadcast_rows,
+        change_rows=change_rows, broadcast_rows=broadcast_rows, change_bytes=change_bytes,
     )
 
 

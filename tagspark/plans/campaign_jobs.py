@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators import campaigns as C
+from tagspark.operators.merge import change_set_size
 from tagspark.sources.io import read_table
 from tagspark.sources.state import write_state
 
@@ -32,9 +33,13 @@ def apply_tag_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
         "applied-campaigns",
     )
     events = write_state(C.campaign_events(campaigns, lines), "campaign-events")
-    touched = events.select("_id").distinct().count()
+    changes = write_state(C.campaign_changes(events), "campaign-changes")
+    touched, change_bytes = change_set_size(changes)
     log.info("campaigns applied: %d, devices touched: %d", applied.count(), touched)
-    return write_state(C.apply_campaigns(profiles, events, change_rows=touched), "profiles-campaigned")
+    return write_state(
+        C.apply_campaign_changes(profiles, changes, change_rows=touched, change_bytes=change_bytes),
+        "profiles-campaigned",
+    )
 
 
 def campaign_get_results(spark: SparkSession, data_dir: str) -> DataFrame:

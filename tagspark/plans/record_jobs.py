@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators import tag_records as R
+from tagspark.operators.merge import change_set_size
 from tagspark.sources.io import read_table
 from tagspark.sources.state import write_state
 
@@ -47,12 +48,13 @@ def merge_record_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     rejects = write_state(parsed.rejects, "record-rejects")
     records = write_state(parsed.records, "records")
     new_tags = write_state(R.new_tags_per_key(records), "record-keys")
-    n_keys = new_tags.count()
+    n_keys, change_bytes = change_set_size(new_tags)
     log.info(
         "record lines read: %d, merged: %d, rejected: %d, keys: %d",
         lines.count(), records.count(), rejects.count(), n_keys,
     )
-    return write_state(R.merge_into_docs(docs, new_tags, change_rows=n_keys), "tag-docs")
+    return write_state(R.merge_into_docs(docs, new_tags, change_rows=n_keys, change_bytes=change_bytes),
+                       "tag-docs")
 
 
 def merge_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:

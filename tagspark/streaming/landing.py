@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators import tag_records as R
+from tagspark.operators.merge import change_set_size
 from tagspark.operators.profiles import lookup_tags
 from tagspark.sources.state import committed_batches, read_committed, write_batch_once
 
@@ -123,7 +124,9 @@ def stream_merge_tag_records(spark: SparkSession, landing: str, docs: DataFrame,
         earlier = {k: v for k, v in committed_batches(spark, out).items() if k < batch_id}
         current = spark.read.schema(TAG_DOC_SCHEMA).parquet(earlier[max(earlier)]) if earlier else docs
         new_tags = R.new_tags_per_key(parsed.records).persist()
-        write_batch_once(R.merge_into_docs(current, new_tags, change_rows=new_tags.count()), out, batch_id)
+        n_keys, change_bytes = change_set_size(new_tags)
+        write_batch_once(R.merge_into_docs(current, new_tags, change_rows=n_keys, change_bytes=change_bytes),
+                         out, batch_id)
         new_tags.unpersist()
 
     _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)

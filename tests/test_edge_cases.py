@@ -109,3 +109,28 @@ def test_array_actions(spark, action, want):
     df = spark.createDataFrame([("k", [3, 1, 2])], "_id string, a array<int>")
     out = M.update_many(df, F.lit(True), [action()]).first()
     assert list(out.a) == want
+
+
+def test_merge_shapes_agree_and_size_is_measured(spark):
+    from tagspark.operators.merge import DEFAULT_BROADCAST_BYTES, change_set_size, merge_changes
+
+    table = spark.createDataFrame(
+        [("a", ["x"]), ("b", None), ("c", ["y", "z"])], "_id string, tags array<string>")
+    changes = spark.createDataFrame(
+        [("a", ["w"]), ("d", ["v", "u"]), ("e", [])], "_id string, __new array<string>")
+    rows, nbytes = change_set_size(changes)
+    want_bytes = sum(len(r) for r in changes.select(
+        F.to_json(F.struct("_id", "__new")).alias("j")).toPandas()["j"])
+    assert (rows, nbytes) == (3, want_bytes)
+    assert change_set_size(changes.limit(0)) == (0, 0)
+
+    def run(**kw):
+        out = merge_changes(table, changes, "_id",
+                            update={"tags": F.concat(F.coalesce("tags", F.array().cast("array<string>")), "__new")},
+                            insert={"tags": F.col("__new")}, **kw)
+        return sorted((r._id, tuple(r.tags) if r.tags is not None else None) for r in out.collect())
+
+    want = [("a", ("x", "w")), ("b", None), ("c", ("y", "z")), ("d", ("v", "u")), ("e", ())]
+    assert run(change_rows=rows, change_bytes=nbytes) == want
+    assert run(change_rows=rows, change_bytes=DEFAULT_BROADCAST_BYTES + 1) == want
+    assert run() == want
