@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagspark.functions.ids import normalize_device_id
 from tagspark.functions.tags import split_tags_drop_trailing, split_tags_keep_empty
 from tagspark.operators import profiles as P
+from tagspark.operators.merge import change_set_size
 from tagspark.sources.io import read_table
 from tagspark.sources.state import new_state_path, write_state
 
@@ -115,11 +116,12 @@ def upsert_profile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         "upsert-batch",
     )
+    n_rows, n_bytes = change_set_size(batch)
     new = P.merge_changes(
         profiles, batch, "_id",
         update={"tags": F.col("new_tags"), "os": F.col("new_os")},
         insert={"tags": F.col("new_tags"), "os": F.col("new_os")},
-        change_rows=batch.count(),
+        change_rows=n_rows, change_bytes=n_bytes,
     )
     return write_state(new, "profiles-upserted")
 
