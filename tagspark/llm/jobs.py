@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import language_id, quality_classifier
+from tagspark.llm import language_id, packing, quality_classifier
 from tagspark.llm.samples import held_out
 
 #: Documents that score below it count as poor.
@@ -36,3 +38,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~held_out("doc_id")).select("doc_id", "text", "lang"), "text", "lang")
     found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language_id.predict_language(model, "text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens: one row per piece with its place."""
+    return packed(_table(spark, data_dir, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs`` and their places; the vocabulary is found by ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = docs.select("doc_id", F.explode(packing.token_pieces("text", vocabulary)).alias("p")).select("doc_id", "p.*")
+    return packing.pack(pieces, "doc_id", docs.count())
