@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import language_id, packing, quality_classifier
-from tagspark.llm.samples import held_out
+from tagspark.llm import language_id, packing, quality_classifier, quality_rules, secrets
+from tagspark.llm.samples import bounded_sample, held_out
+from tagspark.sources.state import write_state
 
 #: Documents that score below it count as poor.
 QUALITY_CUTOFF = 0.7
@@ -50,3 +51,27 @@ def packed(docs: DataFrame) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = docs.select("doc_id", F.explode(packing.token_pieces("text", vocabulary)).alias("p")).select("doc_id", "p.*")
     return packing.pack(pieces, "doc_id", docs.count())
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes fixed and fitted quality rules."""
+    docs = _table(spark, data_dir, "documents")
+    statistics = write_state(quality_rules.text_statistics(docs, "text", ["doc_id", "lang"]), "text-statistics")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    rows = statistics.withColumn("base_failed", failed)
+    labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    cutoffs = quality_rules.fit_cutoffs(rows.where(~F.col("base_failed")).join(labels, "doc_id"), "lang", "good")
+    judged = quality_rules.apply_cutoffs(rows, cutoffs, "lang").withColumn("kept", ~F.col("base_failed") & F.col("passes"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def scan_secrets(spark: SparkSession, data_dir: str, fit_documents: int = 20_000) -> DataFrame:
+    """Secrets in every document. The character models learn from about ``fit_documents`` texts."""
+    docs = _table(spark, data_dir, "documents")
+    ratios = secrets.fit_log_ratios(secrets.labelled_strings(bounded_sample(docs, "doc_id", fit_documents), "text"))
+    found = secrets.find_secrets(docs, "text", ["doc_id"], ratios)
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.span_text("base"), 256).alias("base_sha256"), secrets.span_text("spans").alias("spans"),
+    )
