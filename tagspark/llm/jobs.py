@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import language_id, packing, quality_classifier, quality_rules, secrets
+from tagspark.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, secrets
 from tagspark.llm.samples import bounded_sample, held_out
 from tagspark.sources.state import write_state
 
@@ -75,3 +75,9 @@ def scan_secrets(spark: SparkSession, data_dir: str, fit_documents: int = 20_000
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(secrets.span_text("base"), 256).alias("base_sha256"), secrets.span_text("spans").alias("spans"),
     )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents by pairs of words; the smallest id of each is kept."""
+    found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), "doc_id", "text", shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
