@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import language_id, near_duplicates, packing, quality_classifier, quality_rules, secrets
+from tagspark.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, secrets
 from tagspark.llm.samples import bounded_sample, held_out
 from tagspark.sources.state import write_state
 
@@ -81,3 +81,13 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by pairs of words; the smallest id of each is kept."""
     found = near_duplicates.near_duplicates(_table(spark, data_dir, "documents"), "doc_id", "text", shingle_words=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document: words hit and items found."""
+    windows = decontamination.benchmark_windows(_table(spark, data_dir, "benchmark"), "item_id", "text")
+    found = _table(spark, data_dir, "documents").select("doc_id", decontamination.benchmark_hits("text", windows).alias("f"))
+    return found.select(
+        "doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), (F.col("f.n_hit") > 0).alias("contaminated"),
+    )
