@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, secrets
+from tagspark.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets
 from tagspark.llm.samples import bounded_sample, held_out
 from tagspark.sources.state import write_state
 
@@ -91,3 +91,10 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), (F.col("f.n_hit") > 0).alias("contaminated"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its passages that occur elsewhere too."""
+    found = repeated_passages.repeated_passages(_table(spark, data_dir, "documents"), "doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
