@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontamination, language_id, near_duplicates, packing, quality_classifier, quality_rules, repeated_passages, secrets
+from tagspark.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    secrets,
+)
 from tagspark.llm.samples import bounded_sample, held_out
 from tagspark.sources.state import write_state
 
@@ -98,3 +108,12 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_passages.repeated_passages(_table(spark, data_dir, "documents"), "doc_id", "text")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, by kind."""
+    found = _table(spark, data_dir, "documents").select("doc_id", personal_data.personal_data("text", personal_data.train()).alias("f"))
+    count = lambda kind: F.size(F.filter("f.base", lambda s: s["kind"] == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("f.base"), 256).alias("base_sha256"), joined("f.spans").alias("spans"))

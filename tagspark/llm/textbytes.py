@@ -113,13 +113,10 @@ class Words:
     hashes: np.ndarray
 
 
-def words(block: Block, table: np.ndarray = SPACED) -> Words:
-    """Find and hash the words of a block. A NUL byte separates words under either table only
-    if the table excludes it; ``SPACED`` keeps it inside a word."""
+def word_bounds(block: Block, table: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and rows of a block's words. A NUL byte is part of a word under ``SPACED``."""
     keep = table != 0
-    if table is SPACED:
-        keep = keep.copy()
-        keep[0] = True
+    keep[0] = table is SPACED
     inside = keep[block.data]
     filled = block.starts < block.ends
     first = inside.copy()
@@ -130,8 +127,13 @@ def words(block: Block, table: np.ndarray = SPACED) -> Words:
     last[:-1] &= ~inside[1:]
     at = block.ends[filled] - 1
     last[at] = inside[at]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    row = np.searchsorted(block.ends, starts, "right")
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(block.ends, starts, "right")
+
+
+def words(block: Block, table: np.ndarray = SPACED) -> Words:
+    """Find and hash the words of a block."""
+    starts, ends, row = word_bounds(block, table)
     return Words(starts, ends, row, RollingHash(table[block.data]).of(starts, ends))
 
 
