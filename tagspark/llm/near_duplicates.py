@@ -26,7 +26,7 @@ from tagspark.sources.state import write_state
 BANDS, ROWS = 40, 6
 MANTISSA_BITS = 10
 #: Shingles in a block of candidates, four bytes each.
-BLOCK_SHINGLES = 4 << 20
+BLOCK_SHINGLES = 1 << 20
 _REGISTERS = BANDS * ROWS
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (_REGISTERS, 2), dtype=np.uint32) | np.uint32(1)
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,14 +54,17 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         row = end
 
 
-@lru_cache(maxsize=4)
+_POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64 and of its inverse."""
-    base = np.full(size, _ODD, np.uint64)
-    base[0] = 1
-    inverse = np.full(size, np.uint64(pow(int(_ODD), -1, 1 << 64)), np.uint64)
-    inverse[0] = 1
-    return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
+    """At least ``size`` powers of an odd number modulo 2**64 and of its inverse, kept for reuse."""
+    if len(_POWERS[0]) < size:
+        for k, base in enumerate((int(_ODD), pow(int(_ODD), -1, 1 << 64))):
+            table = np.full(size, np.uint64(base), np.uint64)
+            table[0] = 1
+            _POWERS[k] = np.multiply.accumulate(table, out=table)
+    return _POWERS[0], _POWERS[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -76,8 +78,7 @@ class RollingHash:
     """Hashes of any byte range of a block, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(16, int(len(data)).bit_length())
-        powers, self._inverse = _powers(size)
+        powers, self._inverse = _powers(max(len(data) + 1, BLOCK_BYTES + 1))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=self._sums[1:])
 
