@@ -178,6 +178,8 @@ def new_values(columns: Sequence[str], actions: Sequence[Action], inserting: boo
             continue
         old = out.get(a.field, F.lit(None) if inserting or a.field not in columns else F.col(a.field))
         if a.rename_to is not None:
-            out[a.rename_to] = old
+            # A missing field leaves the target as it is.
+            target = out.get(a.rename_to, F.col(a.rename_to) if a.rename_to in columns and not inserting else None)
+            out[a.rename_to] = old if target is None else F.coalesce(old, target)
         out[a.field] = a.apply(old)
     return out

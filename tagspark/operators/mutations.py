@@ -97,7 +97,8 @@ def upsert_by_key(
     An inserted row has ``key = object_id_of(value)``, ``field = value`` and the actions'
     values on null old values (``set_on_insert`` actions only here); its other fields are
     null. Actions may use other columns of ``changes``; they must not share names with
-    table columns.
+    table columns. A value that ``changes`` holds twice is refused, since the second change
+    would have to see the result of the first: apply such changes in several calls.
 
     The first row per value is found by one aggregation (min key per value, combined
     before the shuffle, so a value held by millions of rows is cheap) over the rows whose
@@ -105,6 +106,9 @@ def upsert_by_key(
     """
     extra = [c for c in changes.columns if c != field]
     ch = changes.select(F.col(field).alias(_KEY), *extra)
+    repeated = ch.groupBy(_KEY).count().where("count > 1").select(_KEY).take(1)
+    if repeated:
+        raise ValueError(f"two changes for {field} = {repeated[0][0]!r}")
     candidates = df.select(key, F.col(field).alias(_KEY)).where(F.col(_KEY).isNotNull())
     small = change_rows is not None and change_rows <= broadcast_rows
     semi_side = F.broadcast(ch.select(_KEY)) if small else ch.select(_KEY)

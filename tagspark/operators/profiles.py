@@ -46,17 +46,13 @@ class LoadResult:
 def split_unique_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``key`` is non-null and occurs once, and the rest.
 
-    One aggregation by key finds the count and, for single-row keys, the row itself
-    (``any_value`` of a one-row group), so repeated keys are pre-aggregated on the map side
-    and a hot key never lands whole in one task. The rejects are the null-key rows plus the
-    rows of repeated keys, found by a semi-join with the (usually small) repeated-key set.
+    Only keys are counted, which hashes them and combines a hot key's rows before the shuffle.
+    The (usually small) set of repeated keys then splits the rows by an anti-join and a
+    semi-join.
     """
-    others = [c for c in rows.columns if c != key]
-    counted = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"), *[F.any_value(c, True).alias(c) for c in others]
-    )
-    accepted = counted.where(F.col("__n") == 1).select(*rows.columns)
-    repeated = counted.where(F.col("__n") > 1).select(key)
+    known = rows.where(F.col(key).isNotNull())
+    repeated = known.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
+    accepted = known.join(repeated, key, "left_anti").select(*rows.columns)
     rejects = rows.where(F.col(key).isNull()).unionByName(rows.join(repeated, key, "left_semi"))
     return accepted, rejects
 
@@ -211,11 +207,13 @@ def lookup_summary(lines: DataFrame, profiles: DataFrame, value: str = "value")
 def first_by_key(keys: DataFrame, docs: DataFrame, field: str = "did", key: str = "key") -> DataFrame:
     """For each key row, the document with the lowest ``_id`` whose ``field`` equals it.
 
-    The first document per field value comes from one aggregation (``min_by`` of the whole
-    row by ``_id``), map-side combined, so a field value held by many documents is reduced
-    before the shuffle. Keys with no match give no row; repeats repeat.
+    Only documents whose field value is asked for are looked at. The first one per value comes
+    from one aggregation (``min_by`` of the whole row by ``_id``), map-side combined, so a value
+    held by many documents is reduced before the shuffle. Keys with no match give no row;
+    repeats repeat.
     """
-    first = docs.where(F.col(field).isNotNull()).groupBy(field).agg(
+    asked = docs.join(keys.select(F.col(key).alias(field)).distinct(), field, "left_semi")
+    first = asked.groupBy(field).agg(
         F.min_by(F.struct(*docs.columns), F.col("_id")).alias("__doc")
     ).select(F.col(field).alias(key), "__doc")
     hit = keys.join(first, key, "inner")

@@ -168,10 +168,15 @@ def limit_rows(df: DataFrame, n: int) -> DataFrame:
     return df if n == 0 else df.limit(n)
 
 
-def skip_rows(df: DataFrame, n: int) -> DataFrame:
-    """Every row after the first ``n``."""
+def skip_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """Every row after the first ``n`` of ``order`` (a total order).
+
+    Rows are numbered across tasks, so none holds the whole table. Without an order Spark drops
+    the first rows it meets and gathers the rest in one task: only for short results."""
     _check_count(n, "skip")
-    return df if n == 0 else df.offset(n)
+    if n == 0:
+        return df
+    return df.offset(n) if order is None else with_position(df, order, "__pos").where(F.col("__pos") > n).drop("__pos")
 
 
 def skip_then_limit(df: DataFrame, skip: int = 0, limit: int = 0) -> DataFrame:
@@ -181,13 +186,16 @@ def skip_then_limit(df: DataFrame, skip: int = 0, limit: int = 0) -> DataFrame:
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank",
           skip: int = 0) -> DataFrame:
-    """The first ``k`` rows of the order after skipping ``skip``, numbered from ``skip + 1``.
+    """The first ``k`` rows (0: all) of the order after skipping ``skip``, numbered from ``skip + 1``.
 
     Spark plans this as a per-task top-k followed by one merge of ``skip + k`` rows per
     task, so no task sorts the whole table; the numbering runs over those rows only.
     """
     _check_count(k, "limit")
     _check_count(skip, "skip")
+    if k == 0:
+        numbered = with_position(df, order, name).where(F.col(name) > skip)
+        return numbered.withColumn(name, F.col(name).cast("int"))
     picked = skip_then_limit(df.orderBy(*order), skip, k)
     w = Window.orderBy(*order)
     return picked.withColumn(name, (F.row_number().over(w) + F.lit(skip)).cast("int"))

@@ -72,34 +72,39 @@ def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     return ParsedRecords(records, rejects)
 
 
-def dedupe_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """One row per ``keys``; copies of a re-delivered line collapse into one.
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """One row per line; copies of a re-delivered line, equal in every column, collapse into one.
 
-    Copies are whole-row equal, so ``dropDuplicates`` on the line key keeps the same values;
-    its partial aggregation drops copies on the map side before the shuffle.
+    Grouping by all columns hashes the rows and drops copies before the shuffle.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()
 
 
-def new_tags_per_key(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER) -> DataFrame:
-    """Per key, the distinct record tags in order of first appearance, as ``new_tags``.
+def first_positions(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER) -> DataFrame:
+    """Where each tag of a key first appears: ``(key, tag, pos)``, ``pos`` ordered like the records.
 
-    Only adds happen, so the result of applying the records one by one is fixed by where
-    each tag first appears: the minimum of ``(order…, position in its record)`` per
-    ``(key, tag)``. That minimum is a combinable aggregate, so a key that fills a third of
-    all lines is reduced on the map side before the shuffle; the final per-key list is no
-    longer than the key's distinct tags. Keys whose records hold no tags get ``[]``.
+    Only adds happen, so the result of applying records one by one is fixed by the minimum of
+    ``(order…, position in its record)`` per ``(key, tag)``. That minimum is a combinable
+    aggregate, so a key that fills a third of all lines is reduced on the map side before the
+    shuffle. A record without tags counts as one with a null tag, so that its key is not lost.
     """
-    pos = F.struct(*[F.col(c) for c in order], F.col("__i"))
-    tagged = records.select("key", *order, F.posexplode("tags").alias("__i", "tag"))
-    first = tagged.groupBy("key", "tag").agg(F.min(pos).alias("__pos"))
-    lists = first.groupBy("key").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct(F.col("__pos"), F.col("tag")))), lambda s: s["tag"]).alias("new_tags")
-    )
-    keys = records.select("key").distinct()
-    return keys.join(lists, "key", "left").select(
-        "key", F.coalesce(F.col("new_tags"), F.array().cast("array<string>")).alias("new_tags")
-    )
+    pos = F.struct(*[F.col(c) for c in order], F.col("i"))
+    tagged = records.select("key", *order, F.posexplode_outer("tags").alias("i", "tag"))
+    return tagged.groupBy("key", "tag").agg(F.min(pos).alias("pos"))
+
+
+def tags_in_order(positions: DataFrame) -> DataFrame:
+    """Per key its distinct tags by first position, as ``new_tags``; ``[]`` if it has none.
+
+    ``positions`` may hold a tag of a key several times, as when batches are put together."""
+    first = positions.groupBy("key", "tag").agg(F.min("pos").alias("pos"))
+    listed = F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("pos", "tag")))
+    return first.groupBy("key").agg(F.transform(F.sort_array(listed), lambda s: s["tag"]).alias("new_tags"))
+
+
+def new_tags_per_key(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER) -> DataFrame:
+    """Per key, the distinct record tags in order of first appearance, as ``new_tags``."""
+    return tags_in_order(first_positions(records, order))
 
 
 def object_id_of(key: Column) -> Column:
@@ -117,7 +122,8 @@ def merge_into_docs(docs: DataFrame, new_tags: DataFrame, change_rows: int | Non
     [])`` followed by the new tags it lacks. A key with no document gets one with
     ``_id = object_id_of(key)``. Every other document is unchanged.
     """
-    targets = docs.where(F.col("did").isNotNull()).groupBy("did").agg(F.min("_id").alias("__target"))
+    asked = docs.select("did", "_id").join(new_tags.select(F.col("key").alias("did")), "did", "left_semi")
+    targets = asked.groupBy("did").agg(F.min("_id").alias("__target"))
     changes = new_tags.join(targets, new_tags["key"] == targets["did"], "left").select(
         F.coalesce(F.col("__target"), object_id_of(F.col("key"))).alias("_id"),
         F.col("key").alias("__did"),
@@ -133,14 +139,15 @@ def merge_into_docs(docs: DataFrame, new_tags: DataFrame, change_rows: int | Non
 
 
 def file_hour(file_name: Column | str) -> Column:
-    """The UTC hour named by ``tags/<yyyymmddhh>/…`` in a file name."""
+    """The UTC hour named by ``tags/<yyyymmddhh>/…`` in a file name; null if it names none,
+    as with ten digits that are no date and hour."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name
     d = F.regexp_extract(f, r"tags/(\d{10})/", 1)
 
     def part(i: int, n: int) -> Column:
         return F.substring(d, i, n).cast("int")
 
-    return F.when(d != "", F.make_timestamp(
+    return F.when(d != "", F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), F.lit(0), F.lit(0), F.lit("UTC")
     ))
 
@@ -148,12 +155,15 @@ def file_hour(file_name: Column | str) -> Column:
 def hourly_line_counts(lines: DataFrame, late_after_hours: int = 2) -> DataFrame:
     """Per file hour: files, lines, accepted and rejected lines, and late files.
 
-    ``lines`` must hold one row per file line. A file is late when it landed
-    ``late_after_hours`` or more after its hour. Two aggregations with map-side partials:
-    lines per (hour, file) first, then files per hour; a busy hour never lands whole in
-    one task.
+    ``lines`` must hold one row per file line. Two aggregations with map-side partials: lines
+    per (hour, file) first, then files per hour; a busy hour never lands whole in one task.
     """
-    per_file = (
+    return hourly_totals(file_line_counts(lines), late_after_hours)
+
+
+def file_line_counts(lines: DataFrame) -> DataFrame:
+    """``(hour, file_name, lines, accepted, landed_at)`` of each file."""
+    return (
         lines.select(
             file_hour("file_name").alias("hour"),
             "file_name",
@@ -162,11 +172,20 @@ def hourly_line_counts(lines: DataFrame, late_after_hours: int = 2) -> DataFrame
         )
         .groupBy("hour", "file_name")
         .agg(
-            F.count(F.lit(1)).alias("__lines"),
-            F.count_if("__ok").alias("__acc"),
-            F.max("landed_at").alias("__landed"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("__ok").alias("accepted"),
+            F.max("landed_at").alias("landed_at"),
         )
     )
+
+
+def hourly_totals(counts: DataFrame, late_after_hours: int = 2) -> DataFrame:
+    """Totals per hour of file counts, which may hold a file's lines in several parts.
+
+    A file is late when it landed ``late_after_hours`` or more after its hour."""
+    per_file = counts.groupBy("hour", "file_name").agg(
+        F.sum("lines").alias("__lines"), F.sum("accepted").alias("__acc"), F.max("landed_at").alias("__landed")
+    )
     late = F.col("__landed") >= F.col("hour") + F.make_interval(hours=F.lit(late_after_hours))
     return per_file.groupBy("hour").agg(
         F.count(F.lit(1)).cast("bigint").alias("files"),

@@ -14,11 +14,6 @@ from tagspark.functions.ids import normalize_device_id
 from tagspark.functions.tags import DEFAULT_PROVIDERS, join_tags, labels_under, provider_entries, provider_key, tag_label, tag_prefix
 
 
-def _count_equal(arr: Column, value: Column) -> Column:
-    """Number of elements of ``arr`` equal to ``value``."""
-    return F.size(F.filter(arr, lambda x: x == value))
-
-
 def joined_tags(profiles: DataFrame) -> DataFrame:
     """``_id`` and its tags joined with commas in stored order, as ``tags_text``."""
     return profiles.select("_id", join_tags("tags").alias("tags_text"))
@@ -44,18 +39,20 @@ def unwound_tags(profiles: DataFrame) -> DataFrame:
 def tag_frequency(profiles: DataFrame) -> DataFrame:
     """For each distinct tag: profiles carrying it and its total occurrences.
 
-    Each profile contributes its distinct tags once, with the count of its copies, so the
-    single aggregation by tag needs no second pass to de-duplicate within a profile.
+    Each profile gives every distinct tag once to count the profile and every element once to
+    count the occurrence; one aggregation by tag sums both.
     """
-    per_profile = profiles.select(F.explode(F.array_distinct("tags")).alias("tag"), "tags").select(
-        "tag", _count_equal(F.col("tags"), F.col("tag")).alias("__occ")
-    )
-    return per_profile.groupBy("tag").agg(
-        F.count(F.lit(1)).cast("bigint").alias("profiles"),
-        F.sum("__occ").cast("bigint").alias("occurrences"),
+    return profiles.select(F.inline(_once_and_each("tags", "tag"))).groupBy("tag").agg(
+        F.sum("once").cast("bigint").alias("profiles"), F.sum("each").cast("bigint").alias("occurrences")
     )
 
 
+def _once_and_each(array: str, name: str) -> Column:
+    """``struct<name, once, each>``: (value, 1, 0) per distinct value, (value, 0, 1) per element."""
+    entry = lambda once, each: lambda v: F.struct(v.alias(name), F.lit(once).alias("once"), F.lit(each).alias("each"))
+    return F.concat(F.transform(F.array_distinct(array), entry(1, 0)), F.transform(array, entry(0, 1)))
+
+
 def _with_provider_columns(profiles: DataFrame, providers, keep: tuple[str, ...] = ()) -> DataFrame:
     """``keep`` columns plus ``__p<i>``: the labels under the i-th provider key.
 
@@ -121,12 +118,9 @@ def provider_label_audience(profiles: DataFrame, providers=DEFAULT_PROVIDERS) ->
         *[F.struct(F.lit(k).alias("provider"), F.col(f"__p{i}").alias("labels")) for i, (k, _) in enumerate(providers)]
     )
     per_key = labelled.select(F.inline(entries)).where(F.size("labels") > 0)
-    per_label = per_key.select(
-        "provider", F.explode(F.array_distinct("labels")).alias("label"), "labels"
-    ).select("provider", "label", _count_equal(F.col("labels"), F.col("label")).alias("__occ"))
+    per_label = per_key.select("provider", F.inline(_once_and_each("labels", "label")))
     return per_label.groupBy("provider", "label").agg(
-        F.count(F.lit(1)).cast("bigint").alias("devices"),
-        F.sum("__occ").cast("bigint").alias("occurrences"),
+        F.sum("once").cast("bigint").alias("devices"), F.sum("each").cast("bigint").alias("occurrences")
     )
 
 

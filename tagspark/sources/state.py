@@ -82,14 +82,14 @@ def committed_attempt(spark: SparkSession, root: str, batch_id: int) -> str | No
     return None
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> str:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> str:
     """Write a micro-batch's output unless that batch is already committed; return the
     committed folder."""
     done = committed_attempt(df.sparkSession, root, batch_id)
     if done is not None:
         return done
     path = f"{root.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
     return path
 
 
@@ -106,9 +106,11 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def read_committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batch outputs under ``root`` as one table (empty if none)."""
-    paths = list(committed_batches(spark, root).values())
+def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """All committed batch outputs under ``root`` as one table (empty if none); with ``before``,
+    only those of earlier batches."""
+    paths = [p for n, p in committed_batches(spark, root).items() if before is None or n < before]
+    empty = spark.createDataFrame([], schema)
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return empty
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(empty.columns)

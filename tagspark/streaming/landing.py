@@ -16,18 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.operators import tag_records as R
-from tagspark.operators.merge import change_set_size
 from tagspark.operators.profiles import lookup_tags
-from tagspark.sources.state import committed_batches, read_committed, write_batch_once
+from tagspark.sources.state import read_committed, write_batch_once
 
 # Columns of a landed tag record file and of a landed id list file.
 RECORD_LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
 ID_LIST_LINE_SCHEMA = "list_name string, line_no bigint, value string"
 TAG_DOC_SCHEMA = "_id string, did string, tags array<string>"
-HOURLY_SCHEMA = "hour timestamp, files bigint, lines bigint, accepted bigint, late_files bigint"
-
-# Files up to this long after their hour still count in the hourly counts.
-LATE_LIMIT = "72 hours"
+SEEN_LINE_SCHEMA = "file_name string, line_no bigint, day string"
+FILE_COUNT_SCHEMA = "hour timestamp, file_name string, lines bigint, accepted bigint, landed_at timestamp"
+POSITION_SCHEMA = (
+    "key string, tag string, pos struct<landed_at: timestamp, file_name: string, line_no: bigint, i: int>"
+)
 
 
 def _landed(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -49,7 +49,7 @@ def _run(writer, available_now: bool) -> None:
 
 
 def stream_id_list_lookups(spark: SparkSession, landing: str, profiles: DataFrame, out: str,
-                           checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> DataFrame:
+                           checkpoint: str, files_per_batch: int = 16, available_now: bool = True) -> DataFrame:
     """Look up every listed device's tags as id list files land.
 
     A stream-static join with the profile table; the file sink and the checkpoint give
@@ -63,77 +63,55 @@ def stream_id_list_lookups(spark: SparkSession, landing: str, profiles: DataFram
     return spark.read.parquet(out)
 
 
-def _hourly_increment(lines: DataFrame) -> DataFrame:
-    counts = R.hourly_line_counts(lines)
-    return counts.select("hour", "files", "lines", "accepted", "late_files")
-
-
 def stream_tag_lines_per_hour(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                              files_per_batch: int = 1, available_now: bool = True) -> DataFrame:
+                              files_per_batch: int = 16, available_now: bool = True) -> DataFrame:
     """Keep per-hour counts of record files and lines current as files land.
 
-    Copies of a line are dropped by a streaming de-duplication on (file, line) whose state
-    is bounded by a watermark on the file hour: lines of files landing more than
-    ``LATE_LIMIT`` after their hour are too late and dropped. Each micro-batch emits the
-    count increments of the hours it touched (committed once per batch id); the current
-    counts are the sums of the committed increments.
+    However late a file lands, in however many parts, and however often, each of its lines
+    counts once: a log of counted lines, partitioned by the day in the file name, tells a batch
+    which of its lines are new, and the batch reads only the days that its own files name. Each
+    micro-batch commits the lines it counted and their counts per (hour, file); the current
+    totals follow from those counts.
     """
     lines = _landed(spark, landing, RECORD_LINE_SCHEMA, files_per_batch)
-    unique = (
-        lines.withColumn("hour", R.file_hour("file_name"))
-        .withWatermark("hour", LATE_LIMIT)
-        .dropDuplicates(["file_name", "line_no", "hour"])
-        .drop("hour")
-    )
+    day = F.coalesce(F.regexp_extract("file_name", r"tags/(\d{8})\d{2}/", 1), F.lit(""))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(_hourly_increment(batch), out, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        unique = R.dedupe_lines(batch).withColumn("day", F.concat(F.lit("d"), day))
+        days = [r["day"] for r in unique.select("day").distinct().collect()]
+        seen = read_committed(spark, f"{out}/seen", SEEN_LINE_SCHEMA, before=batch_id).where(F.col("day").isin(days))
+        new = unique.join(seen, ["day", "file_name", "line_no"], "left_anti")
+        write_batch_once(R.file_line_counts(new), f"{out}/counts", batch_id)
+        write_batch_once(new.select("file_name", "line_no", "day"), f"{out}/seen", batch_id, partition_by="day")
 
-    _run(unique.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint), available_now)
-    return hourly_totals(spark, out)
-
-
-def hourly_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current per-hour counts from the committed increments."""
-    inc = read_committed(spark, out, HOURLY_SCHEMA)
-    return inc.groupBy("hour").agg(
-        F.sum("files").cast("bigint").alias("files"),
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("accepted").cast("bigint").alias("accepted"),
-        (F.sum("lines") - F.sum("accepted")).cast("bigint").alias("rejected"),
-        F.sum("late_files").cast("bigint").alias("late_files"),
-    )
+    _run(lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), available_now)
+    return R.hourly_totals(read_committed(spark, f"{out}/counts", FILE_COUNT_SCHEMA))
 
 
 def stream_merge_tag_records(spark: SparkSession, landing: str, docs: DataFrame, out: str,
-                             rejects: str, checkpoint: str, files_per_batch: int = 1,
+                             rejects: str, checkpoint: str, files_per_batch: int = 16,
                              available_now: bool = True) -> DataFrame:
     """Merge record files into the tag documents as they land.
 
-    Each micro-batch cuts its lines, quarantines the rejects, and merges the records into
-    the latest committed version of the document table (``docs`` before the first batch),
-    committing a new version under its batch id. A replayed batch finds its version
-    committed and skips; re-delivered lines add nothing, since a merge only adds tags
-    not yet present. Returns the latest version.
+    Each micro-batch cuts its lines, quarantines the rejects, and commits where each tag of each
+    key first appears in it. Those positions, not the batches, decide the order of tags, so the
+    result does not depend on how files are split over batches, and re-delivered lines change
+    nothing. A batch writes as much as it read, never the whole table; :func:`current_docs`
+    gives the table as of the last batch. Returns that table.
     """
     lines = _landed(spark, landing, RECORD_LINE_SCHEMA, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_records(batch)
         write_batch_once(parsed.rejects, rejects, batch_id)
-        earlier = {k: v for k, v in committed_batches(spark, out).items() if k < batch_id}
-        current = spark.read.schema(TAG_DOC_SCHEMA).parquet(earlier[max(earlier)]) if earlier else docs
-        new_tags = R.new_tags_per_key(parsed.records).persist()
-        n_keys, change_bytes = change_set_size(new_tags)
-        write_batch_once(R.merge_into_docs(current, new_tags, change_rows=n_keys, change_bytes=change_bytes),
-                         out, batch_id)
-        new_tags.unpersist()
+        write_batch_once(R.first_positions(parsed.records), out, batch_id)
 
     _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
-    return latest_docs(spark, out, docs)
+    return current_docs(spark, out, docs)
+
 
+def current_docs(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
+    """``docs`` with the tags of all committed batches merged in.
 
-def latest_docs(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
-    """The latest committed document table, or ``docs`` if no batch has committed."""
-    done = committed_batches(spark, out)
-    return spark.read.schema(TAG_DOC_SCHEMA).parquet(done[max(done)]) if done else docs
+    To start afresh from a newer table, write this one down and begin a new ``out`` folder."""
+    return R.merge_into_docs(docs, R.tags_in_order(read_committed(spark, out, POSITION_SCHEMA)))

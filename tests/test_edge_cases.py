@@ -8,6 +8,7 @@ from tagspark.functions import canonical_device_id, fold_lookup_key, normalize_d
 from tagspark.operators import actions as A
 from tagspark.operators import mutations as M
 from tagspark.operators import profiles as P
+from tagspark.operators import query as Q
 from tagspark.operators import tag_records as R
 from tagspark.sources.io import lookup_keys
 
@@ -134,3 +135,25 @@ def test_merge_shapes_agree_and_size_is_measured(spark):
     assert run(change_rows=rows, change_bytes=nbytes) == want
     assert run(change_rows=rows, change_bytes=DEFAULT_BROADCAST_BYTES + 1) == want
     assert run() == want
+
+
+def test_rename_keeps_target_if_field_is_missing(spark):
+    df = spark.createDataFrame([(1, None, "kept"), (2, "moved", "old")], "_id int, a string, b string")
+    got = {r["_id"]: r.b for r in M.update_many(df, F.lit(True), [A.rename("a", "b")]).collect()}
+    assert got == {1: "kept", 2: "moved"}
+
+
+def test_upsert_refuses_two_changes_for_one_value(spark):
+    df = spark.createDataFrame([("x", "u1", 1)], "_id string, by string, n int")
+    changes = spark.createDataFrame([("u1",), ("u1",)], "by string")
+    with pytest.raises(ValueError, match="u1"):
+        M.upsert_by_key(df, changes, "by", [A.inc("n", 1)])
+
+
+def test_rows_are_skipped_without_one_task_holding_them(spark):
+    df = spark.range(1000).repartition(8)
+    order = [F.col("id")]
+    assert sorted(r.id for r in Q.skip_rows(df, 990, order).collect()) == list(range(990, 1000))
+    top = Q.top_k(df, order, 0, skip=995)
+    assert sorted((r.id, r["rank"]) for r in top.collect()) == [(k, k + 1) for k in range(995, 1000)]
+    assert "SinglePartition" not in Q.skip_rows(df, 990, order)._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]

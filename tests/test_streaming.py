@@ -50,7 +50,7 @@ def test_merge_stream_resumes_after_stop(spark):
     got = L.stream_merge_tag_records(spark, root, docs, **args)
     all_lines = spark.createDataFrame([r for rows, _ in files for r in rows], SCHEMA)
     assert rows_of_spark(got) == rows_of_spark(merge_record_lines(docs, all_lines))
-    assert len(committed_batches(spark, f"{work}/docs")) == 4
+    assert len(committed_batches(spark, f"{work}/docs")) == 2
 
 
 def test_hourly_stream_counts_once(spark):
@@ -75,3 +75,34 @@ def test_batch_written_once(spark):
     assert first.rsplit("/", 1)[-1] == again.rsplit("/", 1)[-1]
     assert spark.read.parquet(again).count() == 3
     assert spark.read.parquet(first).agg(F.max("id")).first()[0] == 2
+
+
+def _parts(spark, root, n, rows, when):
+    """Land one file as two part files."""
+    path = os.path.join(root, f"delivery={n}")
+    half = len(rows) // 2
+    for part in (rows[half:], rows[:half]):
+        if part:
+            spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    t = when.replace(tzinfo=dt.timezone.utc).timestamp()
+    for name in os.listdir(path):
+        os.utime(os.path.join(path, name), (t, t))
+
+
+def test_streams_equal_batch_for_split_short_and_very_late_files(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="stream-")
+    t = dt.datetime(2026, 1, 1, 0, 30)
+    line = lambda name, n, tags, at: (f"tags/{name}", n, '{"did":"k1","tags":[%s]}' % ",".join(f'"{x}"' for x in tags), at)
+    whole = [line("2026010100/a.json", n, [f"t{n}"], t) for n in range(1, 5)]
+    newer = [line("2026010900/b.json", 1, ["t9"], t + dt.timedelta(days=8))]
+    late = [line("2026010100/c.json", n, [f"u{n}"], t + dt.timedelta(hours=100)) for n in (1, 2)]
+    invalid = [line("2026013199/d.json", 1, ["v"], t)]
+    for n, rows in enumerate([whole[:2], newer, whole, late, invalid, whole]):
+        _parts(spark, root, n, rows, t + dt.timedelta(minutes=n))
+    lines = spark.createDataFrame(whole + newer + late + invalid, SCHEMA)
+    hourly = L.stream_tag_lines_per_hour(spark, root, out=f"{work}/hourly", checkpoint=f"{work}/c1")
+    assert rows_of_spark(hourly) == rows_of_spark(R.hourly_line_counts(lines))
+    docs = spark.createDataFrame([("d1", "k1", ["w"])], "_id string, did string, tags array<string>")
+    merged = L.stream_merge_tag_records(spark, root, docs, out=f"{work}/docs", rejects=f"{work}/rejects", checkpoint=f"{work}/c2")
+    assert rows_of_spark(merged) == rows_of_spark(merge_record_lines(docs, lines))
