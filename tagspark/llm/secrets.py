@@ -19,6 +19,8 @@ HEX = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ("assign", "access", "hex", "random")
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Weight of a character's overall share against counted pairs.
+PRIOR = 5
 
 
 def _matches(text: str, pattern: str) -> Column:
@@ -67,10 +69,15 @@ def fit_log_ratios(labelled: DataFrame) -> list[float]:
     if len({kind for kind, _, _ in counts}) < 2:
         return table
     codes = [ord(c) for c in CHARACTERS]
+    # Rare pairs lean on how common their second character is among all strings of the kind.
+    share = {}
+    for kind in (True, False):
+        seen = {b: sum(counts.get((kind, a, b), 0) for a in codes) + 0.5 for b in codes}
+        share[kind] = {b: n / sum(seen.values()) for b, n in seen.items()}
     for a in codes:
-        totals = {kind: sum(counts.get((kind, a, b), 0) for b in codes) + len(codes) / 2 for kind in (True, False)}
+        totals = {kind: sum(counts.get((kind, a, b), 0) for b in codes) + PRIOR for kind in share}
         for b in codes:
-            odds = {kind: (counts.get((kind, a, b), 0) + 0.5) / totals[kind] for kind in totals}
+            odds = {kind: (counts.get((kind, a, b), 0) + PRIOR * share[kind][b]) / totals[kind] for kind in share}
             table[128 * a + b] = math.log(odds[True] / odds[False])
     return table
 
