@@ -138,13 +138,15 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int
     members = write_state(classes.join(candidates.withColumnRenamed("node", "fingerprint"), "fingerprint").withColumnRenamed("component", "group"), "candidates")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     slots = max(1, -(-(members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
-    placed = placed.select("id", "fingerprint", "group", "blocks", "own", other.alias("other"))
+    # Candidates grow with the corpus, so they are merged with the texts, never broadcast. A
+    # repeated id can bring other texts along; the fingerprint tells them apart.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
+    sets = texts.select("group", "blocks", "own", "fingerprint", _shingled("text", shingle_words, bands=False).alias("s")).where("s.fingerprint = fingerprint")
+    dealt = sets.select("group", "blocks", "own", "fingerprint", F.col("s.x").alias("shingles"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
-    placed = placed.select("id", "fingerprint", "group", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(slots))).otherwise(pair).alias("slot"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(members.select("id").distinct(), "id")
-    sets = texts.select("id", _shingled("text", shingle_words, bands=False).alias("s")).select("id", "s.fingerprint", F.col("s.x").alias("shingles"))
+    slot = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(slots))).otherwise(pair)
+    dealt = dealt.select("group", slot.alias("slot"), "fingerprint", "shingles")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.select(["group", "slot", "fingerprint", "shingles"]).sort_by([("slot", "ascending"), ("group", "ascending"), ("fingerprint", "ascending")]).combine_chunks()
@@ -160,7 +162,7 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int
         linked = first != np.arange(len(group))
         return pa.table({"a": node[linked], "b": node[first[linked]]})
 
-    links = placed.join(sets, ["id", "fingerprint"]).groupBy("slot").applyInArrow(link, "a bigint, b bigint")
+    links = dealt.groupBy("slot").applyInArrow(link, "a bigint, b bigint")
     found = connected_components(links).withColumnRenamed("node", "fingerprint")
 
     # Every document takes the smallest id of its component.
