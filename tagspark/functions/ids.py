@@ -69,3 +69,19 @@ def fold_lookup_key(c: Column | str) -> Column:
 def is_lookup_line(c: Column | str) -> Column:
     """Lines longer than three characters are kept as lookup keys."""
     return F.char_length(as_col(c)) > 3
+
+
+def unify_device_key(c: Column | str) -> Column:
+    """One spelling for keys that differ only in case or in a missing suffix.
+
+    A known suffix is taken off first. 36 characters with a dash give ``upper + ':ifa'``, 32
+    without one ``lower + ':didmd5'``; any other key stays as it is.
+    """
+    v = as_col(c)
+    bare = F.regexp_replace(v, rf"({MD5_SUFFIX}|{IFA_SUFFIX})\z", "")
+    n, dashed = F.char_length(bare), bare.contains("-")
+    return (
+        F.when(dashed & (n == 36), F.concat(F.upper(bare), F.lit(IFA_SUFFIX)))
+        .when(~dashed & (n == 32), F.concat(F.lower(bare), F.lit(MD5_SUFFIX)))
+        .otherwise(v)
+    )

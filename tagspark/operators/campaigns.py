@@ -198,3 +198,51 @@ def get_campaign_results(profiles: DataFrame, campaigns: DataFrame, lines: DataF
     return asked.join(state, ["g", "_id"]).select(
         F.col("g").alias("campaign_id"), "id", join_tags("tags").alias("tags")
     )
+
+
+def campaign_keys(campaigns: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per (campaign, device key of its list), ``get`` campaigns included."""
+    ordered = campaigns.select(
+        "campaign_id", "list_name", "action", campaign_order().alias("ord"),
+        F.coalesce(F.array_distinct(split_tags_drop_trailing("tags")), _empty()).alias("pieces"),
+    )
+    return list_device_keys(lines).join(ordered, "list_name").drop("list_name")
+
+
+def audit_campaigns(profiles: DataFrame, campaigns: DataFrame, keys: DataFrame) -> DataFrame:
+    """What each campaign of a series does, counted against the state just before it.
+
+    ``keys`` are the :func:`campaign_keys`. A device exists for a campaign if it is stored or an
+    earlier change touched it. How many copies of a tag it then has follows from the changes of
+    that (device, tag) pair alone: none after a remove, else the stored copies, else one after an
+    add. So the series is one timeline per pair, whose length is bounded by the number of
+    campaigns. Repeats removed count each.
+    """
+    is_change = F.col("action").isin("add", "remove")
+    first_change = F.min(F.when(is_change, F.col("ord"))).over(Window.partitionBy("_id"))
+    seen = keys.withColumn("first", first_change).join(
+        profiles.select("_id", F.lit(True).alias("stored")), "_id", "left")
+    exists = F.col("stored").isNotNull() | F.coalesce(F.col("first") < F.col("ord"), F.lit(False))
+    devices = seen.groupBy("campaign_id").agg(
+        F.count_if(exists).alias("devices_matched"), F.count_if(~exists & is_change).alias("devices_created"))
+
+    changes = keys.where(is_change)
+    stored_tags = profiles.join(changes.select("_id"), "_id", "left_semi").select(
+        "_id", F.explode("tags").alias("tag")).groupBy("_id", "tag").agg(F.count(F.lit(1)).alias("copies"))
+    timeline = changes.select("campaign_id", "_id", "action", "ord", F.explode("pieces").alias("tag")).unionByName(
+        stored_tags, allowMissingColumns=True)
+    in_order = Window.partitionBy("_id", "tag").orderBy(F.col("ord").asc_nulls_first())
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.lag("action").over(in_order)
+    removed_before = F.coalesce(F.max(F.col("action") == "remove").over(before), F.lit(False))
+    stored_copies = F.when(~removed_before, F.max("copies").over(before))
+    held = F.when(last == "remove", 0).otherwise(
+        F.coalesce(stored_copies, F.when(last == "add", 1), F.lit(0)))
+    tags = timeline.withColumn("held", held).where(F.col("campaign_id").isNotNull()).groupBy("campaign_id").agg(
+        F.count_if((F.col("action") == "add") & (F.col("held") == 0)).alias("tags_added"),
+        F.sum(F.when(F.col("action") == "remove", F.col("held"))).alias("tags_removed"))
+
+    counts = ("devices_matched", "devices_created", "tags_added", "tags_removed")
+    return campaigns.select("campaign_id", "action").join(devices, "campaign_id", "left").join(
+        tags, "campaign_id", "left").select(
+        "campaign_id", "action", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

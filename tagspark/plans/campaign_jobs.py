@@ -49,3 +49,11 @@ def campaign_get_results(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tag_campaigns"),
         read_table(spark, data_dir, "id_list_lines"),
     )
+
+
+def campaign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices matched and created, tags added and removed by each campaign, to check a series
+    before its table is kept."""
+    campaigns = read_table(spark, data_dir, "tag_campaigns")
+    keys = write_state(C.campaign_keys(campaigns, read_table(spark, data_dir, "id_list_lines")), "campaign-keys")
+    return C.audit_campaigns(read_table(spark, data_dir, "profile_store"), campaigns, keys)

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from tagspark.operators import tag_records as R
 from tagspark.operators.merge import change_set_size
-from tagspark.sources.io import read_table
+from tagspark.sources.io import read_table, to_text_lines
 from tagspark.sources.state import write_state
 
 log = logging.getLogger(__name__)
 
 
 def parse_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted records cut into key and tags; rejected lines go to a quarantine table."""
-    parsed = R.parse_records(read_table(spark, data_dir, "tag_record_lines"))
+    """Accepted records cut into key and tags, an empty tag list giving the tag ``''``; rejected
+    lines go to a quarantine table."""
+    parsed = R.parse_records(read_table(spark, data_dir, "tag_record_lines"), blank_tag=True)
     write_state(parsed.rejects, "record-rejects")
     return parsed.records
 
@@ -37,17 +38,18 @@ def tag_lines_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hourly_line_counts(R.dedupe_lines(read_table(spark, data_dir, "tag_record_lines")))
 
 
-def merge_record_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merge raw record lines into the tag documents and return the new table.
+def merge_record_lines(docs: DataFrame, lines: DataFrame, order: tuple[str, ...] = R.APPLY_ORDER,
+                       blank_tag: bool = False) -> DataFrame:
+    """Merge raw record lines into the tag documents, in the given order, and return the new table.
 
     Rejected lines are quarantined with their file name and line number; the counts of
     lines read, merged and rejected are logged. The new table is written to a fresh state
     folder and read back.
     """
-    parsed = R.parse_records(lines)
+    parsed = R.parse_records(lines, keep=order, blank_tag=blank_tag)
     rejects = write_state(parsed.rejects, "record-rejects")
     records = write_state(parsed.records, "records")
-    new_tags = write_state(R.new_tags_per_key(records), "record-keys")
+    new_tags = write_state(R.new_tags_per_key(records, order), "record-keys")
     n_keys, change_bytes = change_set_size(new_tags)
     log.info(
         "record lines read: %d, merged: %d, rejected: %d, keys: %d",
@@ -63,6 +65,13 @@ def merge_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                               read_table(spark, data_dir, "tag_record_lines"))
 
 
+def merge_record_files(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Merge text files of record lines, in folders ``file_name=<name>`` under ``path``, into the
+    tag documents: files by name, lines as they stand in the file."""
+    lines = to_text_lines(spark, path, name_column="file_name")
+    return merge_record_lines(docs, lines, order=("file_name", "block", "seq"), blank_tag=True)
+
+
 def tag_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge job's counters: lines read, lines of three characters or fewer (skipped),
     accepted and rejected lines, and the distinct keys the accepted lines touch."""

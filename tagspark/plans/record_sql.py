@@ -6,14 +6,16 @@ _WELL_FORMED = (
     "AND strpos(v, '[') > 0 AND strpos(v, ']') > 0 AND strpos(v, '[') < strpos(v, ']')"
 )
 _KEY = "replace(substr(v, strpos(v, ':') + 1, strpos(v, ',') - strpos(v, ':') - 1), '\"', '')"
-_TAG_TEXT = (
-    "regexp_replace(replace(substr(v, strpos(v, '[') + 1, strpos(v, ']') - strpos(v, '[') - 1), '\"', ''), ',+$', '')"
-)
+_RAW_TAGS = "replace(substr(v, strpos(v, '[') + 1, strpos(v, ']') - strpos(v, '[') - 1), '\"', '')"
+_TAG_TEXT = f"regexp_replace({_RAW_TAGS}, ',+$', '')"
 _TAGS = f"CASE WHEN {_TAG_TEXT} = '' THEN []::VARCHAR[] ELSE string_split({_TAG_TEXT}, ',') END"
 
+# An empty tag text is one empty tag here; the merge of the line table counts it as no tag.
+_TAGS_OR_BLANK = f"CASE WHEN {_RAW_TAGS} = '' THEN [''] ELSE {_TAGS} END"
+
 PARSE_TAG_RECORD_LINES_SQL = f"""
 WITH l AS (SELECT file_name, line_no, landed_at, lower(value) AS v FROM tag_record_lines WHERE length(value) > 3)
-SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS} AS tags FROM l WHERE {_WELL_FORMED}
+SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS_OR_BLANK} AS tags FROM l WHERE {_WELL_FORMED}
 """
 
 DEDUPE_TAG_RECORD_LINES_SQL = """
@@ -36,19 +38,21 @@ SELECT hour, count(*) AS files, sum(lines)::BIGINT AS lines, sum(accepted)::BIGI
 FROM files GROUP BY hour
 """
 
-MERGE_TAG_RECORD_LINES_SQL = f"""
+def _merge_sql(tags: str, order: str) -> str:
+    """The merge of record lines whose tags are cut by ``tags``, applied in ``order``."""
+    return f"""
 WITH l AS (SELECT file_name, line_no, landed_at, lower(value) AS v FROM tag_record_lines WHERE length(value) > 3),
-ok AS (SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS} AS tags FROM l WHERE {_WELL_FORMED}),
+ok AS (SELECT file_name, line_no, landed_at, {_KEY} AS key, {tags} AS tags FROM l WHERE {_WELL_FORMED}),
 t AS (
   SELECT key, unnest(tags) AS tag, unnest(generate_series(1, len(tags))) AS i, landed_at, file_name, line_no
   FROM ok WHERE len(tags) > 0),
 firsts AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY key, tag ORDER BY landed_at, file_name, line_no, i) AS rn FROM t)
+    SELECT *, row_number() OVER (PARTITION BY key, tag ORDER BY {order}, i) AS rn FROM t)
   WHERE rn = 1),
 keys AS (SELECT DISTINCT key FROM ok),
 newt AS (
-  SELECT k.key, coalesce(list(f.tag ORDER BY f.landed_at, f.file_name, f.line_no, f.i)
+  SELECT k.key, coalesce(list(f.tag ORDER BY {order}, i)
                          FILTER (WHERE f.tag IS NOT NULL), []::VARCHAR[]) AS new_tags
   FROM keys k LEFT JOIN firsts f ON f.key = k.key GROUP BY k.key),
 targets AS (SELECT did, min(_id) AS tid FROM tag_docs WHERE did IS NOT NULL GROUP BY did),
@@ -65,6 +69,10 @@ SELECT coalesce(d._id, c._id) AS _id,
 FROM tag_docs d FULL OUTER JOIN ch c ON d._id = c._id
 """
 
+
+MERGE_TAG_RECORD_LINES_SQL = _merge_sql(_TAGS, "landed_at, file_name, line_no")
+MERGE_TAG_RECORD_FILES_SQL = _merge_sql(_TAGS_OR_BLANK, "file_name, line_no")
+
 TAG_RECORD_COUNTS_SQL = f"""
 WITH l AS (SELECT value, lower(value) AS v FROM tag_record_lines)
 SELECT count(*) AS lines_read,

@@ -6,8 +6,6 @@ to a new folder, or append to the profile table after the key check.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,21 +54,22 @@ def lookup_keys(lines: DataFrame, value: str = "value") -> DataFrame:
     return lines.where(is_lookup_line(value)).withColumn("key", fold_lookup_key(value))
 
 
-def to_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files with file name and a per-file ordering key taken at the scan."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value"),
+def to_text_lines(spark: SparkSession, path: str, name_column: str | None = None) -> DataFrame:
+    """Lines of text files as ``(file_name, block, seq, value)``; ``(block, seq)`` orders a file's lines.
+
+    A long file is read in blocks by several tasks: ``block`` is where a line's block starts,
+    ``seq`` rises within it. ``file_name`` is the file's path or, with ``name_column``, the value
+    in its folder's name ``<name_column>=<value>``.
+    """
+    schema = "value string" + (f", `{name_column}` string" if name_column else "")
+    return spark.read.schema(schema).text(path).select(
+        F.col(name_column or "_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
+        F.col("value"),
     )
 
 
-@dataclass
-class ExportResult:
-    path: str
-    table: DataFrame
-
-
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write a collection as JSON lines (null fields left out); return the written lines."""
     df.write.mode("errorifexists").option("ignoreNullFields", "true").json(path)

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.operators.profiles import lookup_tags
 from tagspark.sources.state import read_committed, write_batch_once
@@ -29,6 +30,10 @@ POSITION_SCHEMA = (
     "key string, tag string, pos struct<landed_at: timestamp, file_name: string, line_no: bigint, i: int>"
 )
 
+CAMPAIGN_SCHEMA = "campaign_id bigint, list_name string, action string, tags string, issued_at timestamp"
+PROFILE_VERSION_SCHEMA = "_id string, tags array<string>, os string, version bigint"
+APPLIED_SCHEMA = "campaign_id bigint, action string, issued_at timestamp"
+
 
 def _landed(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -115,3 +120,33 @@ def current_docs(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
 
     To start afresh from a newer table, write this one down and begin a new ``out`` folder."""
     return R.merge_into_docs(docs, R.tags_in_order(read_committed(spark, out, POSITION_SCHEMA)))
+
+
+def stream_apply_campaigns(spark: SparkSession, landing: str, profiles: DataFrame, lines: DataFrame, out: str,
+                           checkpoint: str, files_per_batch: int = 16, available_now: bool = True) -> DataFrame:
+    """Apply add and remove campaigns to the profile table as they are issued.
+
+    Campaigns must land in the order they are issued; within a micro-batch any order will do.
+    Each micro-batch commits the new rows of the profiles it touched, not the whole table, and
+    the campaigns it applied; :func:`current_profiles` gives the table as of the last batch, and
+    ``<out>/applied`` the campaigns behind it. Returns that table.
+    """
+    campaigns = _landed(spark, landing, CAMPAIGN_SCHEMA, files_per_batch)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        events = C.campaign_events(batch, lines)
+        touched = current_profiles(spark, out, profiles, before=batch_id).join(events.select("_id"), "_id", "left_semi")
+        new = C.apply_campaigns(touched, events).withColumn("version", F.lit(batch_id).cast("bigint"))
+        write_batch_once(new, f"{out}/profiles", batch_id)
+        write_batch_once(batch.where(F.col("action").isin("add", "remove")).select("campaign_id", "action", "issued_at"),
+                         f"{out}/applied", batch_id)
+
+    _run(campaigns.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
+    return current_profiles(spark, out, profiles)
+
+
+def current_profiles(spark: SparkSession, out: str, profiles: DataFrame, before: int | None = None) -> DataFrame:
+    """``profiles`` with the newest committed row of every profile that a batch touched."""
+    versions = read_committed(spark, f"{out}/profiles", PROFILE_VERSION_SCHEMA, before=before)
+    newest = versions.groupBy("_id").agg(F.max_by(F.struct("tags", "os"), "version").alias("row")).select("_id", "row.*")
+    return profiles.select("_id", "tags", "os").join(newest, "_id", "left_anti").unionByName(newest)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["profile_store", "profile_loads", "tag_docs", "id_list_lines", "tag_campaigns",
-          "tag_record_lines", "articles", "places"]
+          "tag_record_lines", "articles", "places", "profile_store_next"]
 
 
 @pytest.fixture(scope="session")

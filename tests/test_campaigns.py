@@ -25,16 +25,18 @@ def pieces(text):
 
 
 def replay(profiles, lines, campaigns):
-    """Apply campaigns one by one; return the final table and the get answers."""
+    """Apply campaigns one by one; return the final table, the get answers and the audit."""
     state = {r["_id"]: [None if r["tags"] is None else list(r["tags"]), r["os"]] for r in profiles}
     by_list = {}
     for r in lines:
         by_list.setdefault(r["list_name"], []).append(r)
-    answers = []
+    answers, audit = [], []
     for c in sorted(campaigns, key=lambda c: (c["issued_at"], c["campaign_id"])):
         rows = by_list.get(c["list_name"], [])
         keys = list(dict.fromkeys(f1(r["value"]) for r in rows))
         t = pieces(c["tags"])
+        matched = [k for k in keys if k in state]
+        held = {k: list(state[k][0] or []) for k in matched}
         if c["action"] == "add":
             for k in keys:
                 if k in state:
@@ -55,8 +57,13 @@ def replay(profiles, lines, campaigns):
                 if r["value"] != "" and k in state:
                     tags = state[k][0]
                     answers.append((c["campaign_id"], r["value"], None if tags is None else ",".join(tags)))
+        change = c["action"] != "get"
+        after = {k: state[k][0] or [] for k in keys if k in state}
+        grown = sum(max(len(v) - len(held.get(k, [])), 0) for k, v in after.items())
+        shrunk = sum(max(len(held[k]) - len(after[k]), 0) for k in matched)
+        audit.append((c["campaign_id"], c["action"], len(matched), change * (len(keys) - len(matched)), grown, shrunk))
     final = sorted((k, tuple(v[0]) if v[0] is not None else None, v[1]) for k, v in state.items())
-    return final, sorted(answers, key=repr)
+    return final, sorted(answers, key=repr), sorted(audit)
 
 
 def table_rows(df):
@@ -73,20 +80,26 @@ def real(spark, data_root):
     return out
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
 def test_apply_matches_replay(spark, real, sf):
-    d, (final, _) = real[sf]
+    d, (final, _, _) = real[sf]
     assert table_rows(J.apply_tag_campaigns(spark, d)) == final
 
 
 # sf0.01 holds no get campaign; sf0.1 holds seven.
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
 def test_get_results_match_replay(spark, real, sf):
-    d, (_, answers) = real[sf]
+    d, (_, answers, _) = real[sf]
     got = sorted(((r.campaign_id, r.id, r.tags) for r in J.campaign_get_results(spark, d).collect()), key=repr)
     assert got == answers
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_audit_matches_replay(spark, real, sf):
+    d, (_, _, audit) = real[sf]
+    assert sorted(map(tuple, J.campaign_audit(spark, d).collect())) == audit
+
+
 def test_odd_sequences(spark):
     ts = dt.datetime(2026, 1, 1)
     md5 = "a" * 32
@@ -111,9 +124,11 @@ def test_odd_sequences(spark):
         (9, "L2", "remove", "", ts + dt.timedelta(hours=0)),
     ]
     campaigns = spark.createDataFrame(camp, "campaign_id long, list_name string, action string, tags string, issued_at timestamp")
-    final, answers = replay(profiles.collect(), lines.collect(), campaigns.collect())
+    final, answers, audit = replay(profiles.collect(), lines.collect(), campaigns.collect())
     events = C.campaign_events(campaigns, lines)
     assert table_rows(C.apply_campaigns(profiles, events, change_rows=10)) == final
     assert table_rows(C.apply_campaigns(profiles, events, change_rows=None)) == final
     got = sorted(((r.campaign_id, r.id, r.tags) for r in C.get_campaign_results(profiles, campaigns, lines).collect()), key=repr)
     assert got == answers
+    got = C.audit_campaigns(profiles, campaigns, C.campaign_keys(campaigns, lines))
+    assert sorted(map(tuple, got.collect())) == audit
