@@ -12,6 +12,10 @@ bytes matters, so start positions are put into buckets of equal content and the
 3. Only the cells in between, at the edges of repeats, are refined down to single strings.
 
 Bucket names are 64-bit hashes of the content, so no order has to be agreed between tasks.
+
+A passage may stand in a third of all documents. Which names are that common is estimated over all
+rows by a sketch of bounded size. Cells and strings found to repeat by an exact count of those few
+names are spread over all tasks instead of meeting in one; the sketch decides only where rows go.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagspark.llm import textbytes as tb
@@ -28,6 +32,8 @@ from tagspark.sources.state import write_state
 
 LENGTH, GRAM, CELL = 400, 100, 128
 _OFFSETS = LENGTH - GRAM + 1
+#: Names looked for among the most common ones; any other has less than about a thousandth of the rows.
+COMMON = 1000
 _REPEATED, _UNSURE, _LENT = 0, 1, 2
 
 
@@ -144,6 +150,12 @@ def _finish(text: pa.Array, cells: pa.Array, more: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(_results(found), ["spans", "kept"])
 
 
+def _common(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` holds one of its most common values."""
+    top = rows.agg(F.expr(f"approx_top_k({column}, {COMMON}, {16 * COMMON})").alias("top")).first()["top"]
+    return F.col(column).isin([item["item"] for item in top or [] if item["count"] > COMMON])
+
+
 def repeated_passages(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     """``(id, n_bytes, spans, kept_sha256)``: the removed runs (start, end) of each row's UTF-8
     bytes, end exclusive, and the SHA-256 of the remaining bytes.
@@ -153,13 +165,23 @@ def repeated_passages(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     cells = rows.select("row", F.explode(F.arrow_udf(_cells, "array<struct<bucket:bigint,name:bigint,first:int,last:int>>")("text")).alias("c")).select("row", "c.*")
 
+    cells = write_state(cells, "cells")
+
+    # One cell stands in its bucket for all those with a common name; the others are repeated.
+    wide = _common(cells, "bucket")
+    leads = cells.where(_common(cells, "name")).groupBy("name").agg(F.min(F.struct("row", "first")).alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    cells = cells.join(F.broadcast(leads), "name", "left").withColumn("led", F.col("lead").isNotNull())
+    cells = cells.withColumn("copy", F.col("led") & (F.struct("row", "first") != F.col("lead"))).withColumn("wide", wide).drop("lead")
+    # Cells of a common bucket meet by name only, as if others there were still to compare.
+    group = F.when(F.col("copy"), F.xxhash64("row", "first")).when(F.col("wide"), F.xxhash64("bucket", "name")).otherwise(F.col("bucket"))
+    cells = cells.withColumn("bucket", group).repartition("bucket")
     named = Window.partitionBy("bucket", "name")
     bucket = Window.partitionBy("bucket")
-    cells = cells.withColumn("alike", F.count("*").over(named)).withColumn("nth", F.row_number().over(named.orderBy("row", "first")))
+    cells = cells.withColumn("alike", F.count("*").over(named) + F.col("led").cast("int")).withColumn("nth", F.row_number().over(named.orderBy("row", "first")))
     cells = cells.withColumn("all", F.count("*").over(bucket)).withColumn("unsure", F.count_if(F.col("alike") == 1).over(bucket))
-    lent = (F.col("nth") == 1) & (F.col("unsure") > 0)
+    lent = ~F.col("copy") & (F.col("nth") == 1) & (F.col("wide") | (F.col("unsure") > 0))
     kind = F.when(F.col("alike") == 1, _UNSURE).when(lent, _LENT).otherwise(_REPEATED)
-    marks = cells.where(F.col("all") > 1).groupBy("row").agg(F.collect_list(F.struct("first", "last", kind.alias("kind"))).alias("cells"))
+    marks = cells.where((F.col("all") > 1) | F.col("led") | F.col("wide")).groupBy("row").agg(F.collect_list(F.struct("first", "last", kind.alias("kind"))).alias("cells"))
 
     settle = F.arrow_udf(_settle, "spans array<struct<start:int,end:int>>, kept string, strings array<bigint>")
     joined = rows.join(marks, "row", "left").select("id", "row", "text", F.coalesce("cells", F.array().cast("array<struct<first:int,last:int,kind:int>>")).alias("cells"))
@@ -177,7 +199,11 @@ def repeated_passages(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     # The strings of unsettled cells, one by one.
     starts = F.flatten(F.transform(F.filter("cells", lambda c: c["kind"] != _REPEATED), lambda c: F.transform(F.sequence(c["first"], c["last"]), lambda s: F.when(c["kind"] == _UNSURE, s))))
     strings = state.where(F.size("strings") > 0).select("row", F.explode(F.arrays_zip(F.col("strings").alias("string"), starts.alias("start"))).alias("s")).select("row", "s.*")
-    again = strings.withColumn("n", F.count("*").over(Window.partitionBy("string"))).where("n > 1 AND start IS NOT NULL")
+    known = strings.where(_common(strings, "string")).groupBy("string").agg(F.count("*").alias("known")).where("known > 1")
+    strings = strings.join(F.broadcast(known), "string", "left")
+    group = F.when(F.col("known").isNotNull(), F.xxhash64("row", "start")).otherwise(F.col("string"))
+    counted = strings.withColumn("n", F.coalesce("known", F.count("*").over(Window.partitionBy(group, "string"))))
+    again = counted.where("n > 1 AND start IS NOT NULL")
     more = again.groupBy("row").agg(F.collect_list("start").alias("more"))
     finish = F.arrow_udf(_finish, "spans array<struct<start:int,end:int>>, kept string")
     late = state.where("kept IS NULL").join(more, "row", "left").select("id", "n_bytes", finish("text", "cells", "more").alias("r"))

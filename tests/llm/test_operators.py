@@ -67,7 +67,10 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs, "doc_id", "text", shingle_words=2).collect()} == want
 
 
-def test_repeated_passages_equal_counting_all_strings(docs, empty):
+@pytest.mark.parametrize("common", [1000, 1])
+def test_repeated_passages_equal_counting_all_strings(docs, empty, monkeypatch, common):
+    """With a low limit the most common cells and strings are spread over tasks."""
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     counts = Counter(b[s : s + 400] for _, b in rows for s in range(len(b) - 399))
     want = Counter()
