@@ -27,13 +27,14 @@ GROUP_ROWS = 50_000
 def token_pieces(text: str, vocabulary: str, length: int = 1024, end_id: int = 2) -> Column:
     """A column ``array<struct<piece, start, length, ids_crc32>>`` of each row's token pieces.
 
-    A row is its text's ids and ``end_id`` (a null or empty text: that id alone). A row of more
+    A row is its text's ids and ``end_id`` (a null or empty text: that id alone). An added token
+    of the vocabulary that stands in a text is one id. A row of more
     than ``length`` tokens is cut into pieces of that length, of which the first may be shorter."""
 
     def cut(text: pa.Array) -> pa.Array:
         rows = []
         for block in tb.blocks(text):
-            ids, offsets = tokens.load(vocabulary).encode(block)
+            ids, offsets = tokens.load(vocabulary).encode_with_added(block)
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 row = np.append(ids[a:b], np.uint32(end_id)).astype("<u4")
                 first = len(row) % length or length

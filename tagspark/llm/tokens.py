@@ -8,6 +8,7 @@ distinct pieces are encoded. Texts with characters beyond Latin letters go to th
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -48,11 +49,36 @@ class Encoder:
         byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {x["content"] for x in model.get("added_tokens", ())}
+        special = {x["content"]: x["id"] for x in model.get("added_tokens", ())}
         ranks = {bytes(byte[c] for c in piece): k for piece, k in model["model"]["vocab"].items() if piece not in special}
         self._encoding = tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self._one_piece = self._encoding._core_bpe.encode_single_piece
         self._known: dict[int, bytes] = {}
+        self._added = {content.encode(): k for content, k in special.items()}
+        # Where two added tokens start at one place, the longer one counts.
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._find_added = re.compile(b"|".join(map(re.escape, longest_first)) or rb"(?!)")
+
+    def encode_with_added(self, block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode``, but the vocabulary's added tokens in a text keep their own ids."""
+        raw = block.data.tobytes()
+        if not self._find_added.search(raw):
+            return self.encode(block)
+        # Each added token and each stretch between them is encoded as a row of its own.
+        starts, first, added = [], [], []
+        for a, b in zip(block.starts.tolist(), block.ends.tolist()):
+            first.append(len(starts))
+            starts.append(a)
+            for found in self._find_added.finditer(raw, a, b):
+                added.append((len(starts), self._added[found[0]]))
+                starts += found.span()
+        starts = np.array(starts, np.int64)
+        ids, offsets = self.encode(tb.Block(block.first_row, block.data, starts, np.append(starts[1:], len(raw))))
+        keep, ids = np.ones(len(ids), bool), ids.copy()
+        for row, k in added:
+            ids[offsets[row]] = k
+            keep[offsets[row] + 1 : offsets[row + 1]] = False
+        return ids[keep], np.append(0, np.cumsum(keep))[offsets[[*first, len(starts)]]]
 
     def encode(self, block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, one after the other, and the offsets of the rows."""

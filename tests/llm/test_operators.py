@@ -108,6 +108,9 @@ def test_benchmark_hits_equal_window_search(spark, docs):
 def test_packing_keeps_every_token_and_wastes_little(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    # Made-up texts that hold the vocabulary's added token, whole and in part.
+    marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>'s", "x'<|endoftext|>  \n", "é日本<|endoftext|>é <|endoftext", "|> it's <|endof<|endoftext|>text|>", "one <|endoftext|> two " * 900]
+    docs = docs.union(docs.sparkSession.createDataFrame([(1000 + k, t, "s", k) for k, t in enumerate(marked)], SCHEMA).coalesce(1))
     pieces = docs.select("doc_id", F.explode(packing.token_pieces("text", path)).alias("p")).select("doc_id", "p.*")
     got = packing.pack(pieces, "doc_id", docs.count()).toPandas().sort_values(["sequence_id", "offset"])
     ids = {r.doc_id: np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 2], "<u4") for r in docs.collect()}
