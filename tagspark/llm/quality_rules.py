@@ -1,11 +1,18 @@
 """Quality rules whose cutoffs keep the share of wrongly rejected good documents below a limit.
 
-Each rule is a statistic of a text where more is worse. For every stratum (a language, say) and
-rule, labelled documents show how many good ones each cutoff on a fixed grid would reject. A
-cutoff may be used only if an exact binomial test refutes that it rejects more than its share of
-the limit; the test's level is divided by the number of cutoffs tried over all strata and rules
-(Bonferroni), so the guarantee holds for all of them at once. Among the cutoffs that pass, the
-one that rejects most poor documents is used. Without enough labels a rule rejects nothing.
+Each rule is a statistic of a text where more is worse. In every stratum (a language, say), labelled
+documents show how many good ones each cutoff on a fixed grid would reject, and an exact binomial
+test must refute that this is more than the limit. Two ways to set cutoffs are tried:
+
+- one cutoff for all rules, tested on the documents that any rule rejects, at the full limit. A few
+  hundred good labels are enough;
+- a cutoff for each rule, each tested at its share of the limit. This takes more labels, but a rule
+  that good documents often break does not hold back the others.
+
+Cutoffs are tested from the mildest down, and a stricter one never rejects fewer documents, so each
+sequence needs no correction for its length; the level is divided over sequences and strata only.
+Of the two ways, the one that rejects more poor documents is used, or fewer good ones if they tie.
+Without enough labels nothing is rejected.
 
 All of it runs as DataFrame expressions.
 """
@@ -28,6 +35,8 @@ RULES = {
     "repeated_lines": "try_divide(n_dup_lines, n_lines)",
     "long_words": "try_divide(word_chars, 20 * n_words)",
 }
+#: Names the one cutoff for all rules while cutoffs are fitted, and its part of the level.
+TOGETHER, TOGETHER_LEVEL = "together", 0.9
 
 
 def text_statistics(docs: DataFrame, text: str, keep: list[str]) -> DataFrame:
@@ -85,28 +94,44 @@ def binomial_tail(n: Column, k: Column, p: float) -> Column:
     return F.least(F.lit(1.0), first * terms["sum"])
 
 
+def _broken(bins: Column, cutoffs: Column) -> Column:
+    """Whether a rule's statistic reaches its cutoff."""
+    return F.exists(bins, lambda r: F.coalesce(r["bin"] >= cutoffs[r["rule"]], F.lit(False)))
+
+
 def fit_cutoffs(labelled: DataFrame, stratum: str, good: str, limit: float = 0.02, level: float = 0.05) -> DataFrame:
     """Cutoffs ``(stratum, rule, cutoff)`` that reject at most ``limit`` of good documents.
 
     ``labelled`` has the columns of ``text_statistics`` with ``good`` 1 or 0 (null: left out).
     With probability ``1 - level`` over the labelled rows the limit holds in every stratum."""
-    share = limit / len(RULES)
-    bins = labelled.where(F.col(good).isNotNull()).select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.col(good).alias("good"), F.explode(_rule_bins()).alias("r"))
-    counts = bins.groupBy("stratum", "r.rule", "r.bin").agg(F.sum(F.when(F.col("good") == 1, 1).otherwise(0)).alias("good"), F.sum(F.when(F.col("good") == 0, 1).otherwise(0)).alias("poor"))
+    known = labelled.where(F.col(good).isNotNull()).select(F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.col(good).alias("good"), _rule_bins().alias("bins"))
+    alike = known.groupBy("stratum", "bins").agg(F.count_if(F.col("good") == 1).alias("good"), F.count_if(F.col("good") == 0).alias("poor"))
+    highest = F.struct(F.lit(TOGETHER).alias("rule"), F.array_max("bins.bin").alias("bin"))
+    counts = alike.select("stratum", "good", "poor", F.explode(F.array_append("bins", highest)).alias("r")).groupBy("stratum", "r.rule", "r.bin").agg(F.sum("good").alias("good"), F.sum("poor").alias("poor"))
     rule = Window.partitionBy("stratum", "rule")
     above = rule.orderBy(F.desc("bin"))
     tried = counts.select("stratum", "rule", "bin", F.sum("good").over(above).alias("wrong"), F.sum("poor").over(above).alias("caught"), F.sum("good").over(rule).alias("n"))
-    strata = counts.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("n")).first()["n"]
-    tests = strata * len(RULES) * GRID
-    # Beyond the expected number of rejections no test can pass, so no tail is summed there.
-    passes = F.when(F.col("wrong") <= F.col("n") * share, binomial_tail(F.col("n"), F.col("wrong"), share) <= level / tests).otherwise(False)
-    allowed = tried.where((F.col("bin") > 0) & (F.col("caught") > 0)).where(passes)
-    return allowed.groupBy("stratum", "rule").agg(F.max_by("bin", F.struct("caught", "bin")).alias("cutoff"))
+    strata = alike.agg(F.greatest(F.count_distinct("stratum"), F.lit(1)).alias("n")).first()["n"]
+
+    def passes(share: float, level: float) -> Column:
+        # Beyond the expected number of rejections no test can pass, so no tail is summed there.
+        return F.when(F.col("wrong") <= F.col("n") * share, binomial_tail(F.col("n"), F.col("wrong"), share) <= level / strata).otherwise(False)
+
+    together = F.col("rule") == TOGETHER
+    certain = F.when(together, passes(limit, level * TOGETHER_LEVEL)).otherwise(passes(limit / len(RULES), level * (1 - TOGETHER_LEVEL) / len(RULES)))
+    allowed = tried.where((F.col("bin") > 0) & (F.col("caught") > 0)).where(certain)
+    found = allowed.groupBy("stratum", "rule").agg(F.max_by("bin", F.struct("caught", "bin")).alias("cutoff"))
+
+    rules = F.when(together, F.array(*map(F.lit, RULES))).otherwise(F.array("rule"))
+    ways = found.select("stratum", together.alias("together"), F.explode(rules).alias("rule"), "cutoff")
+    ways = ways.groupBy("stratum", "together").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+    caught = alike.join(ways, "stratum").where(_broken(F.col("bins"), F.col("cutoffs"))).groupBy("stratum", "together").agg(F.sum("poor").alias("caught"), F.sum("good").alias("wrong"), F.first("cutoffs").alias("cutoffs"))
+    best = caught.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("caught", -F.col("wrong"), "together")).alias("cutoffs"))
+    return best.select("stratum", F.explode("cutoffs").alias("rule", "cutoff"))
 
 
 def apply_cutoffs(rows: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     """Add ``passes``: false where a rule's statistic reaches its cutoff in the row's stratum."""
     per_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cutoffs"))
     joined = rows.withColumn("_stratum", F.coalesce(F.col(stratum), F.lit(""))).join(per_stratum.withColumnRenamed("stratum", "_stratum"), "_stratum", "left")
-    broken = F.exists(_rule_bins(), lambda r: F.coalesce(r["bin"] >= F.col("_cutoffs")[r["rule"]], F.lit(False)))
-    return joined.withColumn("passes", ~broken).drop("_stratum", "_cutoffs")
+    return joined.withColumn("passes", ~_broken(_rule_bins(), F.col("_cutoffs"))).drop("_stratum", "_cutoffs")

@@ -152,13 +152,21 @@ def test_text_statistics(docs):
 
 def test_cutoffs_hold_the_limit(spark):
     good = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, lang string, good int"
-    # Four wrong rejections in 4000 refute a share of 0.5 % at the level divided by 200 tests.
+    # Four wrong rejections in 4000 refute a share of 0.5 % at a rule's part of the level.
     rows = [(100, 500, 0 if k % 1000 else 90, 10, 0, 0, "en", 1) for k in range(4000)] + [(100, 500, 50, 10, 0, 0, "en", 0)] * 300 + [(100, 500, 99, 10, 0, 0, "xx", 0)] * 9
     table = spark.createDataFrame(rows, good)
     cutoffs = quality_rules.fit_cutoffs(table, "lang", "good")
     judged = quality_rules.apply_cutoffs(table, cutoffs, "lang").groupBy("lang", "good").agg(F.avg(F.col("passes").cast("int")).alias("kept")).collect()
     kept = {(r.lang, r.good): r.kept for r in judged}
     assert kept["en", 1] >= 0.98 and kept["en", 0] == 0 and kept["xx", 0] == 1
+    # 230 good labels in each of four languages are enough, 150 are not.
+    for labels, share in ((230, 0), (150, 1)):
+        few = spark.createDataFrame([(100, 500, 0, 10, 0, 0, lang, 1) for lang in "abcd" for _ in range(labels)] + [(100, 500, 60, 10, 0, 0, lang, 0) for lang in "abcd"], good)
+        judged = quality_rules.apply_cutoffs(few, quality_rules.fit_cutoffs(few, "lang", "good"), "lang")
+        assert {(r.good, r.passes) for r in judged.collect()} == {(1, True), (0, bool(share))}
+    # Good texts often repeat lines here, which must not hold back the cutoff for symbols.
+    mixed = spark.createDataFrame([(100, 500, 0, 10, 9 * (k % 2), 0, "en", 1) for k in range(3000)] + [(100, 500, 20, 10, 0, 0, "en", 0)] * 9, good)
+    assert [tuple(r) for r in quality_rules.fit_cutoffs(mixed, "lang", "good").collect()] == [("en", "symbols", 5)]
     tail = spark.range(1).select(quality_rules.binomial_tail(F.lit(20), F.lit(3), 0.1).alias("p")).first().p
     assert tail == pytest.approx(0.8670467, abs=1e-6)
 
