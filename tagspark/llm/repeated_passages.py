@@ -1,15 +1,15 @@
-"""Removing long passages that occur more than once, by bucket-pointer refinement.
+"""Removing long passages that occur more than once, by hashes around anchors.
 
 A byte is removed if it lies in a string of ``LENGTH`` bytes that starts at another place too.
 Sorting all suffixes of a corpus would find those strings, but only equality over ``LENGTH``
-bytes matters, so start positions are put into buckets of equal content and the buckets refined:
+bytes matters, so nothing is sorted: start positions are gathered into cells, and equal hashes counted:
 
 1. Among the grams of ``GRAM`` bytes inside a string, the one with the smallest hash is its
    anchor; equal strings have it at the same offset. Neighbouring starts with one anchor form a
    cell. A cell's first bucket is named by the content common to all its strings.
-2. The bucket is refined by what stands at later and earlier offsets of the cell. A cell alone in
+2. The bucket is split by a hash of what stands at later and earlier offsets of the cell. A cell alone in
    its first bucket has no repeated string; cells with the same refined name repeat in full.
-3. Only the cells in between, at the edges of repeats, are refined down to single strings.
+3. Only the cells in between, at the edges of repeats, are taken apart, and their single strings hashed and counted.
 
 Bucket names are 64-bit hashes of the content, so no order has to be agreed between tasks.
 
