@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagspark.llm import decontamination, jobs, near_duplicates, personal_data, quality_classifier
+from tagspark.llm import decontamination, jobs, near_duplicates, personal_data
 from tagspark.llm.spans import replace_spans
 from tagspark.sources.state import write_state
 
@@ -22,8 +22,8 @@ def _with_text(docs: DataFrame, columns: list[str], text) -> DataFrame:
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose quality score reaches the cutoff."""
-    model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.where(quality_classifier.quality_score(model, "text") >= jobs.QUALITY_CUTOFF)
+    scored = jobs.with_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored.where(F.col("score") >= jobs.QUALITY_CUTOFF).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,17 +29,21 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> quality_classifier.FactorisationMachine:
-    """Learn quality from the labelled documents that are not held out."""
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``score``, the quality of each document by its text and its recorded length.
+
+    It is learned from the labelled documents that are not held out. ``n_chars`` counts as
+    metadata, in classes that double in length."""
     known = labels.where(~held_out("doc_id")).select("doc_id", "quality")
-    return quality_classifier.fit(docs.select("doc_id", "text").join(known, "doc_id"), "text", "quality")
+    rows = docs.withColumn("length_class", F.floor(F.log2("n_chars")))
+    model = quality_classifier.fit(rows.select("doc_id", "text", "length_class").join(known, "doc_id"), "text", "quality", ["length_class"])
+    return rows.withColumn("score", quality_classifier.quality_score(model, "text", ["length_class"])).drop("length_class")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: score, and 1 where it reaches the cutoff."""
     docs = _table(spark, data_dir, "documents")
-    model = quality_model(docs, _table(spark, data_dir, "labels"))
-    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_classifier.quality_score(model, "text").alias("score"))
+    scored = with_quality(docs, _table(spark, data_dir, "labels")).select("doc_id", held_out("doc_id").alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_CUTOFF).cast("int"))
 
 

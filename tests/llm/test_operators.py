@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagspark.llm import decontamination, language_id, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, secrets, token_counts
+from tagspark.llm import decontamination, jobs, language_id, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, secrets, token_counts
 from tagspark.llm.spans import replace_spans
 
 SCHEMA = "doc_id long, text string, score string, n int"
@@ -202,6 +202,10 @@ def test_classifiers_on_held_out_texts(spark, docs, empty):
     train, test = table.where("doc_id < 300"), table.where("doc_id >= 300")
     model = quality_classifier.fit(train, "text", "label", metadata=["lang"])
     assert test.where((quality_classifier.quality_score(model, "text", ["lang"]) >= 0.5).cast("int") != F.col("label")).count() == 0
+    # Equal texts, of which only the recorded length tells good from poor.
+    sized = spark.createDataFrame([(k, "same words", 5000 if k % 2 else 50, k % 2) for k in range(400)] + [(400, "same words", None, 1)], "doc_id long, text string, n_chars long, quality int")
+    scores = jobs.with_quality(sized.drop("quality"), sized.select("doc_id", "quality")).join(sized.select("doc_id", "quality"), "doc_id")
+    assert scores.where("doc_id < 400 AND (score >= 0.5) <> (quality = 1)").count() == 0
     network = language_id.fit(train, "text", "lang")
     assert test.where(language_id.predict_language(network, "text")["lang"] != F.col("lang")).count() <= 2
     scored = docs.select("text", quality_classifier.quality_score(model, "text").alias("q"), language_id.predict_language(network, "text").alias("l")).collect()
