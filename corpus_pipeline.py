@@ -27,10 +27,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates.near_duplicates(docs, "doc_id", "text")
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A document is an id with its text. Of rows that repeat both, one stays; where an id stands for
+    two texts, each is kept or dropped by itself. Rows without an id come after all others."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", key)
+    found = near_duplicates.near_duplicates(rows, "_row", "text").groupBy("_row")
+    marked = found.agg(F.bool_or(F.col("_row") != F.col("component_id")).alias("dropped"), (F.count("*") > 1).alias("repeated"))
+    marked = write_state(marked.where("dropped OR repeated"), "marked-documents")
+    once = rows.join(marked, "_row", "left_anti")
+    repeated = rows.join(marked.where("NOT dropped"), "_row", "left_semi").dropDuplicates(["_row"])
+    return once.union(repeated).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
