@@ -43,9 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that benchmark items have in common with a document out of its text."""
-    windows = decontamination.benchmark_windows(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "item_id", "text")
-    found = docs.withColumn("_spans", decontamination.benchmark_hits("text", windows)["spans"])
-    return _with_text(found, docs.columns, replace_spans("text", "_spans"))
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = decontamination.find_benchmark_hits(docs, "text", benchmark, "item_id", "text")
+    return _with_text(found.withColumn("_spans", F.col("hits.spans")), docs.columns, replace_spans("text", "_spans"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

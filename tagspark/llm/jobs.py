@@ -99,8 +99,8 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document: words hit and items found."""
-    windows = decontamination.benchmark_windows(_table(spark, data_dir, "benchmark"), "item_id", "text")
-    found = _table(spark, data_dir, "documents").select("doc_id", decontamination.benchmark_hits("text", windows).alias("f"))
+    found = decontamination.find_benchmark_hits(_table(spark, data_dir, "documents"), "text", _table(spark, data_dir, "benchmark"), "item_id", "text")
+    found = found.select("doc_id", F.col("hits").alias("f"))
     return found.select(
         "doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("f.items", ","), 256).alias("items_sha256"), (F.col("f.n_hit") > 0).alias("contaminated"),

@@ -105,6 +105,17 @@ def test_benchmark_hits_equal_window_search(spark, docs):
         assert sum(len(words(texts[r.doc_id][s.start : s.end])) for s in r.f.spans) == len(hit)
 
 
+def test_large_benchmarks_are_searched_in_parts(spark, docs, monkeypatch):
+    words = docs.where("doc_id = 8").first().text.split()
+    # Windows that overlap, that follow word on word, and that stand apart.
+    items = [(f"i{k % 7}", " ".join(words[a : a + n])) for k, (a, n) in enumerate([(0, 12), (5, 12), (17, 10), (27, 3), (40, 30), (60, 15), (90, 2), (93, 1)])] + [("i9", "one"), (None, "ab"), ("i8", None)]
+    benchmark = spark.createDataFrame(items, "item string, body string")
+    search = lambda: sorted(map(repr, decontamination.find_benchmark_hits(docs, "text", benchmark, "item", "body").collect()))
+    whole = search()
+    monkeypatch.setattr(decontamination, "PART_CHARACTERS", 100)
+    assert search() == whole and any("first_word=" in row for row in whole)
+
+
 def test_packing_keeps_every_token_and_wastes_little(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
