@@ -16,6 +16,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagspark.sources.state import write_state
+
 
 def _open(path: str) -> pa.NativeFile:
     if re.match("file:/+", path):
@@ -46,10 +48,12 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, token_byt
     files = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file"), F.floor(F.col("length") / token_bytes).alias("tokens")).where("tokens > 0")
     blocks = files.select("file", "tokens", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(block_tokens).cast("long"))).alias("at"))
     blocks = blocks.repartition(max(1, blocks.count()), "file", "at")
-    found = blocks.withColumn("ends", F.arrow_udf(search, "array<bigint>")("file", "at", "tokens"))
+    found = write_state(blocks.withColumn("ends", F.arrow_udf(search, "array<bigint>")("file", "at", "tokens")), "separators")
+    # Only a block's last separator and their number pass through the window of its file.
+    summaries = found.select("file", "at", F.when(F.size("ends") > 0, F.element_at("ends", -1)).alias("last"), F.size("ends").alias("n"))
     before = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    carried = found.withColumn("begin", F.coalesce(F.max(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)).over(before) + 1, F.lit(0)))
-    carried = carried.withColumn("earlier", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
+    begin, earlier = F.coalesce(F.max("last").over(before) + 1, F.lit(0)), F.coalesce(F.sum("n").over(before), F.lit(0))
+    carried = found.join(summaries.select("file", "at", begin.alias("begin"), earlier.alias("earlier")), ["file", "at"])
     start = F.when(F.col("k") > 0, F.get("ends", F.col("k") - 1) + 1).otherwise(F.col("begin"))
     rows = carried.select("file", "tokens", "begin", "earlier", "ends", F.posexplode("ends").alias("k", "end"))
     return rows.select("file", (F.col("earlier") + F.col("k")).alias("document"), start.alias("start"), (F.col("end") - start).alias("n_tokens"), (F.col("end") < F.col("tokens")).alias("complete"))

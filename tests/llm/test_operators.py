@@ -150,6 +150,9 @@ def test_token_files_are_read_in_blocks(spark, tmp_path):
     for size in (1, 3, 100):
         got = token_counts.document_lengths(spark, str(tmp_path), 0, block_tokens=size).collect()
         assert {(os.path.basename(r.file), *r[1:]) for r in got} == want and len(got) == len(want)
+    # The documents of one file come from several tasks.
+    spread = token_counts.document_lengths(spark, str(tmp_path / "d"), 0, block_tokens=1)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_text_statistics(docs):
