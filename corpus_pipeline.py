@@ -37,7 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     marked = found.agg(F.bool_or(F.col("_row") != F.col("component_id")).alias("dropped"), (F.count("*") > 1).alias("repeated"))
     marked = write_state(marked.where("dropped OR repeated"), "marked-documents")
     once = rows.join(marked, "_row", "left_anti")
-    repeated = rows.join(marked.where("NOT dropped"), "_row", "left_semi").dropDuplicates(["_row"])
+    # Few rows repeat, if any. Written apart, Spark sees that and need not shuffle all texts again.
+    again = write_state(marked.where("NOT dropped").select("_row"), "repeated-documents")
+    repeated = rows.join(again, "_row", "left_semi").dropDuplicates(["_row"])
     return once.union(repeated).select(docs.columns)
 
 
