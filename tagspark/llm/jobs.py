@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tagspark.llm import (
     decontamination,
     language_id,
+    language_model,
     near_duplicates,
     packing,
     personal_data,
     quality_classifier,
     quality_rules,
+    ranked_search,
     repeated_passages,
     secrets,
 )
@@ -121,3 +123,17 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     names = F.array(*map(F.lit, personal_data.KINDS))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined("f.base"), 256).alias("base_sha256"), joined("f.spans").alias("spans"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, data_dir, "documents"), "doc_id", "text", _table(spark, data_dir, "benchmark"), "item_id", "text")
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model of those that are not held out (a seventh is)."""
+    docs = _table(spark, data_dir, "documents")
+    kept_back = held_out("doc_id", parts=7)
+    model = language_model.fit(docs.where(~kept_back), "text")
+    found = docs.select("doc_id", kept_back.alias("held_out"), language_model.text_scores(model, "text").alias("f"))
+    return found.select("doc_id", "held_out", "f.n_tokens", "f.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "f.base_score", "f.score")
