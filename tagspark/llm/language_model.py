@@ -29,7 +29,7 @@ from tagspark.llm import textbytes as tb
 from tagspark.sources.state import new_state_path, write_state
 
 #: Text per file of the model, in bytes; and tokens that a task merges before passing them on.
-PART_BYTES, CHUNK_TOKENS = 16 << 20, 6_000_000
+PART_BYTES, CHUNK_TOKENS = 8 << 20, 1_000_000
 #: Texts that show which words are common, and how many words count as such at most.
 SAMPLE_TEXTS, MOST_COMMON = 5_000, 10_000
 _START, _END = np.uint64(1), np.uint64(2)
@@ -147,7 +147,7 @@ class LanguageModel:
     def score(self, text: pa.Array) -> pa.Array:
         """Tokens, known tokens and log10 probabilities of texts: by single tokens, and by the model."""
         out = []
-        for block in tb.blocks(text, 4 * tb.BLOCK_BYTES):
+        for block in tb.blocks(text):
             token, before, row = _tokens(block)
             (count,) = _look_up(_pair_keys(before, token, self.common), self.pair_files, self.parts, "u4")
             ends = np.array([_END, _START])
