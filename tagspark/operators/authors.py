@@ -5,35 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagspark.operators.merge import merge_changes
-from tagspark.operators.mutations import object_id_of
-from tagspark.operators.tag_records import first_positions, tags_in_order
+from tagspark.operators import actions as A
+from tagspark.operators.mutations import upsert_by_key
 
 AUTHOR_SCHEMA = ("_id string, by_user string, articles bigint, likes bigint, top_likes bigint, "
                  "first_title string, last_title string, tags array<string>")
 
 
 def upsert_authors(authors: DataFrame, articles: DataFrame) -> DataFrame:
-    """The author collection after a batch of articles, as if each were upserted in turn.
+    """The author collection after upserting each article of a batch into its author's document.
 
     Articles apply by ``(created_at, _id)`` and must be newer than those of earlier batches.
-    What a series of upserts does to one document follows from sums, extremes and first
-    positions, so a batch needs one aggregation however many articles an author has. Articles
-    without ``by_user`` are left out.
+    Null tags are dropped. Articles without ``by_user`` are left out.
     """
-    known = articles.where(F.col("by_user").isNotNull())
-    at = F.struct("created_at", "_id")
-    totals = known.groupBy(F.col("by_user").alias("key")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("likes", F.lit(0))).alias("sum_likes"),
-        F.max("likes").alias("max_likes"), F.min_by("title", at).alias("first"), F.max_by("title", at).alias("last"))
-    tags = tags_in_order(first_positions(known.withColumnRenamed("by_user", "key"), order=("created_at", "_id")))
-    batch = totals.join(tags, "key").withColumn("_id", object_id_of(F.col("key")))
-    return merge_changes(
-        authors, batch, "_id",
-        update={"articles": F.col("articles") + F.col("n"), "likes": F.col("likes") + F.col("sum_likes"),
-                "top_likes": F.greatest("top_likes", "max_likes"), "last_title": F.col("last"),
-                "tags": F.concat("tags", F.array_except("new_tags", "tags"))},
-        insert={"by_user": F.col("key"), "articles": F.col("n"), "likes": F.col("sum_likes"),
-                "top_likes": F.col("max_likes"), "first_title": F.col("first"), "last_title": F.col("last"),
-                "tags": F.col("new_tags")},
-    )
+    known = articles.where(F.col("by_user").isNotNull()).select(
+        "by_user", "created_at", F.col("_id").alias("article"), "title", F.col("likes").alias("own_likes"),
+        F.array_compact("tags").alias("own_tags"))
+    return upsert_by_key(authors, known, "by_user", [
+        A.inc("articles", 1), A.inc("likes", F.coalesce("own_likes", F.lit(0))), A.max_("top_likes", F.col("own_likes")),
+        A.set_on_insert("first_title", F.col("title")), A.set_("last_title", F.col("title")),
+        A.add_to_set("tags", F.col("own_tags")),
+    ], order=("created_at", "article"))
