@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tagspark.functions.ids import normalize_device_id
 from tagspark.functions.tags import split_tags_drop_trailing, split_tags_keep_empty
 from tagspark.operators import profiles as P
+from tagspark.operators.key_filter import thin
 from tagspark.operators.merge import change_set_size
 from tagspark.sources.io import read_table
 from tagspark.sources.state import new_state_path, write_state
@@ -61,8 +62,7 @@ def get_tags_for_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comma-joined tags of every listed device that has a profile."""
     profiles = read_table(spark, data_dir, "profile_store")
     lines = read_table(spark, data_dir, "id_list_lines")
-    out = P.lookup_tags(lines, profiles)
-    return out
+    return P.lookup_tags(lines, thin(profiles, "_id", P.list_keys(lines), "_id"))
 
 
 def tag_flow(profiles: DataFrame, add_lines: DataFrame, remove_lines: DataFrame, get_lines: DataFrame,
@@ -169,7 +169,7 @@ def find_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     from tagspark.sources.io import lookup_keys
 
     keys = lookup_keys(read_table(spark, data_dir, "id_list_lines")).select("key")
-    return P.key_misses(keys, read_table(spark, data_dir, "tag_docs"))
+    return P.key_misses(keys, thin(read_table(spark, data_dir, "tag_docs"), "did", keys, "key"))
 
 
 def duplicate_doc_keys(spark: SparkSession, data_dir: str) -> DataFrame:
