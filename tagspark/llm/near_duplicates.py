@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from tagspark.llm import textbytes as tb
 from tagspark.llm.components import connected_components
+from tagspark.operators.key_filter import may_be_in
 from tagspark.sources.state import write_state
 
 BANDS, ROWS = 40, 6
 MANTISSA_BITS = 10
-#: Shingles in a block of candidates, four bytes each.
+#: Shingles in a block of candidates, eight bytes each.
 BLOCK_SHINGLES = 1 << 20
 _REGISTERS = BANDS * ROWS
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (_REGISTERS, 2), dtype=np.uint32) | np.uint32(1)
@@ -63,7 +64,7 @@ def link_group(sets: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarra
     group = np.arange(m)
     _, dense = np.unique(sets, return_inverse=True)
     marked = np.zeros(dense.max() + 1, bool)
-    registers = signatures(sets, offsets) if m > 8 else None
+    registers = signatures((sets >> np.uint64(32)).astype(np.uint32), offsets) if m > 8 else None
     for k in range(m - 1):
         others = k + 1 + np.flatnonzero((group[k + 1 :] != group[k]) & (100 * np.minimum(sizes[k + 1 :], sizes[k]) >= percent * np.maximum(sizes[k + 1 :], sizes[k])))
         if registers is not None and len(others):
@@ -93,27 +94,26 @@ def _shingled(text: str, size: int, bands: bool):
             sizes = np.diff(offsets)
             some = np.flatnonzero(sizes)
             fingerprint = np.zeros(len(block), np.uint64)
-            short = (found >> np.uint64(32)).astype(np.uint32)
             if len(some):
                 fingerprint[some] = tb.mix(np.add.reduceat(tb.mix(found + np.uint64(1)), offsets[some]) + sizes[some].astype(np.uint64))
             n.append(sizes)
             prints.append(fingerprint.view(np.int64))
             if not bands:
-                values += np.split(short.view(np.int32), offsets[1:-1])
+                values += np.split(found.view(np.int64), offsets[1:-1])
                 continue
             keys = np.zeros((len(block), BANDS), np.uint64)
             if len(some):
+                short = (found >> np.uint64(32)).astype(np.uint32)
                 registers = signatures(short, np.append(offsets[some], len(short))).reshape(len(some), BANDS, ROWS)
                 key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(some), BANDS))
                 for k in range(ROWS):
                     key = tb.mix(key * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, k])
                 keys[some] = key
             values += [row if size else row[:0] for row, size in zip(keys.view(np.int64), sizes)]
-        kind = pa.int64() if bands else pa.int32()
         join = lambda parts: pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
-        return pa.StructArray.from_arrays([join(n), join(prints), pa.array(values, pa.list_(kind))], ["n", "fingerprint", "x"])
+        return pa.StructArray.from_arrays([join(n), join(prints), pa.array(values, pa.list_(pa.int64()))], ["n", "fingerprint", "x"])
 
-    return F.arrow_udf(encode, f"n bigint, fingerprint bigint, x array<{'bigint' if bands else 'int'}>")(F.col(text))
+    return F.arrow_udf(encode, "n bigint, fingerprint bigint, x array<bigint>")(F.col(text))
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,9 +139,10 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     slots = max(1, -(-(members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES))
     placed = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
-    # Candidates grow with the corpus, so they are merged with the texts, never broadcast. A
-    # repeated id can bring other texts along; the fingerprint tells them apart.
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
+    # Candidates grow with the corpus, so they are merged with the texts, never broadcast; a filter
+    # of their ids keeps most other texts out of the shuffle. A repeated id can bring other texts
+    # along; the fingerprint tells them apart.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).where(may_be_in(members, "id", "id")).join(placed.hint("merge"), "id")
     sets = texts.select("group", "blocks", "own", "fingerprint", _shingled("text", shingle_words, bands=False).alias("s")).where("s.fingerprint = fingerprint")
     dealt = sets.select("group", "blocks", "own", "fingerprint", F.col("s.x").alias("shingles"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
@@ -153,7 +154,7 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int
         group, node = table["group"].to_numpy(), table["fingerprint"].to_numpy()
         shingles = table["shingles"].combine_chunks()
         offsets = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
-        flat = shingles.flatten().to_numpy().view(np.uint32)
+        flat = shingles.flatten().to_numpy().view(np.uint64)
         cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])).tolist() + [len(group)]
         first = np.arange(len(group))
         for a, b in zip(cuts[:-1], cuts[1:]):
