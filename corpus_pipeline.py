@@ -7,11 +7,14 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagspark.llm import decontamination, jobs, near_duplicates, personal_data
 from tagspark.llm.spans import replace_spans
+from tagspark.operators.key_filter import may_be_in
 from tagspark.sources.state import write_state
 
 
@@ -36,11 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found = near_duplicates.near_duplicates(rows, "_row", "text").groupBy("_row")
     marked = found.agg(F.bool_or(F.col("_row") != F.col("component_id")).alias("dropped"), (F.count("*") > 1).alias("repeated"))
     marked = write_state(marked.where("dropped OR repeated"), "marked-documents")
-    once = rows.join(marked, "_row", "left_anti")
-    # Few rows repeat, if any. Written apart, Spark sees that and need not shuffle all texts again.
-    again = write_state(marked.where("NOT dropped").select("_row"), "repeated-documents")
-    repeated = rows.join(again, "_row", "left_semi").dropDuplicates(["_row"])
-    return once.union(repeated).select(docs.columns)
+    # Most rows are ruled out by a filter of the marked ones and stay where they are.
+    maybe = may_be_in(marked, "_row", "_row")
+    unsure = rows.where(maybe)
+    repeated = unsure.join(marked.where("NOT dropped"), "_row", "left_semi").dropDuplicates(["_row"])
+    kept = rows.where(~maybe), unsure.join(marked, "_row", "left_anti"), repeated
+    return reduce(DataFrame.union, [part.select(docs.columns) for part in kept])
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
