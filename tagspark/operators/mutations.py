@@ -201,11 +201,14 @@ def insert_many(df: DataFrame, batch: DataFrame, key: str = "_id") -> DataFrame:
     return df.unionByName(batch, allowMissingColumns=True)
 
 
-def save_replace(df: DataFrame, docs: DataFrame, key: str = "_id", seq: str | None = None) -> DataFrame:
-    """Replace whole rows by key, or insert them. With several rows for one key, the one
-    with the highest ``seq`` wins (``seq`` required then)."""
-    if seq is not None:
-        latest = docs.groupBy(key).agg(F.max_by(F.struct(*[c for c in docs.columns]), F.col(seq)).alias("__d"))
-        docs = latest.select("__d.*").drop(seq)
+def save_replace(df: DataFrame, docs: DataFrame, key: str = "_id", id_from: str | None = None) -> DataFrame:
+    """Save whole documents: one with a known key replaces the stored one, others are inserted.
+
+    Fields that a document lacks become null, and new ones are null elsewhere. With ``id_from``, a
+    document without a key gets one made from that field, so saving it again replaces it. Keys
+    must not repeat within ``docs``.
+    """
+    if id_from is not None:
+        docs = docs.withColumn(key, F.coalesce(key, object_id_of(F.col(id_from))))
     kept = df.join(docs.select(key), key, "left_anti")
     return kept.unionByName(docs, allowMissingColumns=True)

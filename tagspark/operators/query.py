@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from tagspark.functions._util import as_col
 from tagspark.sources.state import write_state
@@ -106,15 +107,16 @@ def group_sum(df: DataFrame, by: Column | str, sums: dict[str, Column | int]) ->
     """Group on ``by`` (named ``_id``; null keys form one group) and sum each value.
 
     A constant sums to the group's row count times it; a column sums with nulls skipped
-    and gives 0 when all are null. Partial sums are combined before the shuffle, so a hot
+    and gives 0 when all are null. Whole numbers sum to a bigint, fractions to a double. Partial sums are combined before the shuffle, so a hot
     key costs no more than any other.
     """
     aggs = []
     for name, v in sums.items():
-        if isinstance(v, (int, float)) and not isinstance(v, bool):
-            aggs.append((F.count(F.lit(1)) * F.lit(v)).cast("bigint").alias(name))
-        else:
-            aggs.append(F.coalesce(F.sum(as_col(v)), F.lit(0)).cast("bigint").alias(name))
+        constant = isinstance(v, (int, float)) and not isinstance(v, bool)
+        value = F.lit(v) if constant else as_col(v)
+        total = F.count(F.lit(1)) * value if constant else F.coalesce(F.sum(value), F.lit(0))
+        fraction = isinstance(df.select(value.alias("v")).schema["v"].dataType, (DecimalType, DoubleType, FloatType))
+        aggs.append(total.cast("double" if fraction else "bigint").alias(name))
     return df.groupBy(as_col(by).alias("_id")).agg(*aggs)
 
 

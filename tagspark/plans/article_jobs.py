@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tagspark.operators import actions as A
 from tagspark.operators import mutations as M
 from tagspark.operators import query as Q
+from tagspark.operators.nearest import nearest
 from tagspark.operators.profiles import assert_new_keys
 from tagspark.sources.io import read_table
 from tagspark.sources.state import write_state
@@ -171,6 +172,25 @@ def insert_article_batch(articles: DataFrame, batch: DataFrame) -> DataFrame:
     return write_state(M.insert_many(articles, batch), "articles-inserted")
 
 
+def save_article_batch(articles: DataFrame, batch: DataFrame) -> DataFrame:
+    """Save whole articles and write the new table; one without a key gets it from its url."""
+    return write_state(M.save_replace(articles, batch, id_from="url").select(articles.columns), "articles-saved")
+
+
+def likes_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and likes per tag, where an article shares its likes equally among its tags."""
+    own = F.array_compact(F.array_distinct("tags"))
+    parts = _articles(spark, data_dir).where("likes IS NOT NULL").select(
+        F.explode(own).alias("tag"), (F.col("likes") / F.size(own)).alias("part"))
+    return Q.group_sum(parts, "tag", {"articles": 1, "likes": "part"}).withColumnRenamed("_id", "tag")
+
+
+def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nearest stations of every place."""
+    places = read_table(spark, data_dir, "places")
+    return nearest(places, places.where("kind = 'station'")).withColumnRenamed("target", "station_id")
+
+
 def update_many_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article of the hot author gets one more like and the title ``Reviewed``."""
     return M.update_many(_articles(spark, data_dir), _hot(),
@@ -265,6 +285,10 @@ def update_pull(spark: SparkSession, data_dir: str, tag: str = "ops") -> DataFra
     return _update_hot(spark, data_dir, [A.pull("tags", tag)], ["tags"])
 
 
+def update_pull_all(spark: SparkSession, data_dir: str, tags=("ops", "db")) -> DataFrame:
+    return _update_hot(spark, data_dir, [A.pull_all("tags", list(tags))], ["tags"])
+
+
 def update_push(spark: SparkSession, data_dir: str, tag: str = "pinned") -> DataFrame:
     return _update_hot(spark, data_dir, [A.push("tags", [tag])], ["tags"])
 

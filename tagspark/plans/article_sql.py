@@ -198,3 +198,21 @@ UPDATE_PUSH_SLICE_SQL = _update(
 UPDATE_PUSH_SORT_SQL = _update(
     f"CASE WHEN hit THEN list_sort(list_append({_A0}, 'pinned'), 'ASC', 'NULLS FIRST')[1:3] "
     f"ELSE tags END AS tags")
+UPDATE_PULL_ALL_SQL = _update(
+    "CASE WHEN hit THEN list_filter(tags, lambda x: x IS NULL OR x NOT IN ('ops', 'db')) ELSE tags END AS tags")
+
+LIKES_PER_TOPIC_SQL = """
+WITH t AS (SELECT likes, list_filter(list_distinct(tags), lambda x: x IS NOT NULL) AS tags FROM articles WHERE likes IS NOT NULL),
+parts AS (SELECT unnest(tags) AS tag, likes / len(tags) AS part FROM t)
+SELECT tag, count(*) AS articles, sum(part) AS likes FROM parts GROUP BY tag
+"""
+
+NEAREST_STATIONS_SQL = """
+WITH p AS (SELECT _id, kind, radians(lon) AS lon, radians(lat) AS lat FROM places
+           WHERE lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)),
+d AS (SELECT p._id, s._id AS station_id,
+        2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin((s.lat - p.lat) / 2), 2) + cos(p.lat) * cos(s.lat) * pow(sin((s.lon - p.lon) / 2), 2)))) AS distance_m
+      FROM p JOIN p AS s ON s.kind = 'station' AND s._id <> p._id)
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY distance_m, station_id) AS rank, station_id, distance_m
+FROM d QUALIFY rank <= 3
+"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tagspark.functions.documents import from_json_document, to_json_document
 from tagspark.sources import io
 from tagspark.sources.io import PROFILE_SCHEMA, read_table
-from tagspark.sources.state import new_state_path
+from tagspark.sources.layout import file_bounds, write_balanced_ranges, write_for_keys
+from tagspark.sources.state import new_state_path, write_state
 from tagspark.plans.profile_jobs import load_profile_rows
 
 # Column order of a profile document.
@@ -103,3 +104,38 @@ def write_articles_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_profiles_compressed(spark: SparkSession, data_dir: str, codec: str = "snappy") -> DataFrame:
     """The profile table rewritten with ``codec`` (``snappy``, or ``zlib`` for gzip)."""
     return io.write_compressed(_profiles(spark, data_dir), new_state_path(spark, "profiles-compressed"), codec)
+
+
+def balanced_key_ranges(spark: SparkSession, data_dir: str, ranges: int = DEFAULT_FILES) -> DataFrame:
+    """The profile table in one file per range of ``_id``, ranges holding equally many bytes."""
+    length = lambda text: F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
+    tags = F.aggregate(F.coalesce("tags", F.array().cast("array<string>")), F.lit(0).cast("bigint"), lambda n, t: n + length(t))
+    found = write_balanced_ranges(_profiles(spark, data_dir), new_state_path(spark, "profiles-balanced"), "_id",
+                                  length(F.col("_id")) + length(F.col("os")) + tags, ranges)
+    return found.select("range_no", F.col("first").alias("first_id"), F.col("last").alias("last_id"), F.col("rows").alias("profiles"), "bytes")
+
+
+def write_articles_two_keys(spark: SparkSession, data_dir: str, files: int = DEFAULT_FILES) -> DataFrame:
+    """Articles laid out so that reads of one author and reads of one day both skip most files.
+
+    Each file's lowest and highest author and time are kept in a table of their own."""
+    keys = ("by_user", "created_at")
+    written = write_for_keys(read_table(spark, data_dir, "articles"), new_state_path(spark, "articles-two-keys"), keys, files)
+    write_state(file_bounds(written, keys), "article-files")
+    return written
+
+
+def import_changing_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Article documents whose fields changed type over time, loaded whole and read back typed.
+
+    ``likes`` may be a number or text, ``by_user`` text or an object with a ``name``, ``tags`` an
+    array or one tag."""
+    docs = io.import_variants(spark, path, new_state_path(spark, "changing-articles"))
+    kind = lambda name: F.schema_of_variant(F.variant_get("doc", f"$.{name}", "variant"))
+    get = lambda name, to: F.variant_get("doc", f"$.{name}", to)
+    likes = F.when(kind("likes") == "STRING", "text").when(kind("likes") != "VOID", "number")
+    author = F.when(kind("by_user") == "STRING", get("by_user", "string")).otherwise(get("by_user.name", "string"))
+    tags = F.when(kind("tags") == "STRING", F.array(F.try_variant_get("doc", "$.tags", "string"))).otherwise(
+        F.try_variant_get("doc", "$.tags", "array<string>"))
+    return docs.select(get("_id", "string").alias("_id"), get("likes", "bigint").alias("likes"), likes.alias("likes_type"),
+                       author.alias("by_user"), tags.alias("tags"))

@@ -124,6 +124,14 @@ def import_json(spark: SparkSession, source: str, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def import_variants(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load JSON lines whose fields may change type between documents, as ``doc`` of type variant.
+
+    Every value keeps the type it was written with; read fields with ``variant_get``."""
+    spark.read.option("singleVariantColumn", "doc").json(source).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def write_hash_partitioned(df: DataFrame, table: str, key: str = "_id", buckets: int = 64,
                            path: str | None = None) -> DataFrame:
     """Write ``df`` as a bucketed table on ``key``, sorted by ``key`` inside each bucket.

@@ -16,7 +16,7 @@ NAMES = [
     "delete_articles_where", "delete_one_article", "update_current_date", "update_inc_likes",
     "update_min_likes", "update_max_likes", "update_mul_likes", "update_rename_field",
     "update_set_field", "update_unset_field", "update_add_to_set", "update_pop", "update_pull",
-    "update_push", "update_push_position", "update_push_slice", "update_push_sort",
+    "update_pull_all", "likes_per_topic", "nearest_stations", "update_push", "update_push_position", "update_push_slice", "update_push_sort",
 ]
 
 
