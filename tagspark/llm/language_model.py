@@ -29,7 +29,7 @@ from tagspark.llm import textbytes as tb
 from tagspark.sources.state import new_state_path, write_state
 
 #: Text per file of the model, in bytes; and tokens that a task merges before passing them on.
-PART_BYTES, CHUNK_TOKENS = 8 << 20, 1_000_000
+PART_BYTES, CHUNK_TOKENS = 4 << 20, 500_000
 #: Texts that show which words are common, and how many words count as such at most.
 SAMPLE_TEXTS, MOST_COMMON = 5_000, 10_000
 _START, _END = np.uint64(1), np.uint64(2)
