@@ -191,10 +191,12 @@ def _luhn(digits: str) -> bool:
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of well-formed data, kind by kind, leftmost and without overlaps."""
-    found, done = [], 0
+    found, done, before = [], 0, 0
     for at in _AT.finditer(text):
         at = at.start()
-        local = _LOCAL_PART.match(text[done:at][::-1]).end() if at > done else 0
+        # No local part reaches back over another sign, so each stretch is looked at once.
+        local = _LOCAL_PART.match(text[max(done, before) : at][::-1]).end() if at > done else 0
+        before = at + 1
         domain = _DOMAIN.match(text, at + 1)
         if local and domain:
             done = domain.end()

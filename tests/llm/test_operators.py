@@ -4,6 +4,7 @@ small rows that include null, empty, repeated, tied and very long texts."""
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tagspark.llm import decontamination, jobs, language_id, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, secrets, token_counts
 from tagspark.llm.spans import replace_spans
+from tagspark.sources.state import write_state
 
 SCHEMA = "doc_id long, text string, score string, n int"
 
@@ -134,7 +136,7 @@ def test_packing_keeps_every_token_and_wastes_little(docs, empty):
     assert packing.pack(none, "doc_id", 0).count() == 0
 
 
-def test_token_files_are_read_in_blocks(spark, tmp_path):
+def test_token_files_are_read_in_blocks(spark, tmp_path, monkeypatch):
     files = {"a": [5, 6, 0, 0, 7], "b": [0] * 4, "c": [], "d": list(range(1, 30)) + [0, 3, 0]}
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, "<u2").tobytes())
@@ -150,9 +152,11 @@ def test_token_files_are_read_in_blocks(spark, tmp_path):
     for size in (1, 3, 100):
         got = token_counts.document_lengths(spark, str(tmp_path), 0, block_tokens=size).collect()
         assert {(os.path.basename(r.file), *r[1:]) for r in got} == want and len(got) == len(want)
-    # The documents of one file come from several tasks.
-    spread = token_counts.document_lengths(spark, str(tmp_path / "d"), 0, block_tokens=1)
-    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    # Several tasks search one file, and each writes what it finds.
+    written = []
+    monkeypatch.setattr(token_counts, "write_state", lambda *given: written.append(write_state(*given)) or written[-1])
+    token_counts.document_lengths(spark, str(tmp_path / "d"), 0, block_tokens=1)
+    assert len(written[0].inputFiles()) > 1
 
 
 def test_text_statistics(docs):
@@ -210,6 +214,18 @@ def test_personal_data(spark):
     assert personal_data.pattern_spans("1" * 200_000 + "@" + "a" * 200_000) is not None
 
 
+def test_addresses_equal_the_plain_pattern():
+    address = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    r = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(r.choices("a1.@- _é", k=r.randrange(30)))
+        assert [s[1:] for s in personal_data.pattern_spans(text) if s[0] == 0] == [m.span() for m in address.finditer(text)], text
+    # Time grows with the length, not with its square.
+    start = time.perf_counter()
+    assert personal_data.pattern_spans("a@ " * 2_000_000) == []
+    assert time.perf_counter() - start < 60
+
+
 def test_classifiers_on_held_out_texts(spark, docs, empty):
     rows = [(k, _words(k, 60, "abcde") if k % 2 else _words(k, 60, "vwxyz"), k % 2, "ab" if k % 2 else "vz") for k in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int, lang string")
