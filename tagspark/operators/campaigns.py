@@ -246,3 +246,21 @@ def audit_campaigns(profiles: DataFrame, campaigns: DataFrame, keys: DataFrame)
     return campaigns.select("campaign_id", "action").join(devices, "campaign_id", "left").join(
         tags, "campaign_id", "left").select(
         "campaign_id", "action", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
+def tag_history(profiles: DataFrame, events: DataFrame) -> DataFrame:
+    """When each device carried each tag, and which campaigns put it there and took it away.
+
+    ``events`` are the :func:`campaign_events`. One row ``(_id, tag, added_by, added_at, removed_by,
+    removed_at)`` per unbroken span in which a profile holds the tag; a span that begins with the
+    stored table, or that no campaign ends, has nulls there. Stored tags and changes of a (device,
+    tag) pair form one timeline, of which only the changes that have an effect are kept.
+    """
+    stored = profiles.select("_id", F.explode(F.array_compact(F.array_distinct("tags"))).alias("tag"), F.lit(True).alias("held"))
+    changes = events.select("_id", "ord", (F.col("action") == "add").alias("held"), F.explode("pieces").alias("tag"))
+    timeline = stored.unionByName(changes, allowMissingColumns=True)
+    in_order = Window.partitionBy("_id", "tag").orderBy(F.col("ord").asc_nulls_first())
+    turns = timeline.withColumn("before", F.coalesce(F.lag("held").over(in_order), F.lit(False))).where("held <> before")
+    spans = turns.withColumn("end", F.lead("ord").over(in_order)).where("held")
+    return spans.select("_id", "tag", F.col("ord.campaign_id").alias("added_by"), F.col("ord.issued_at").alias("added_at"),
+                        F.col("end.campaign_id").alias("removed_by"), F.col("end.issued_at").alias("removed_at"))

@@ -8,7 +8,8 @@ a large part of the input does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.functions.ids import unify_device_key
@@ -90,3 +91,35 @@ def tag_lift(list_counts: DataFrame, overall_counts: DataFrame) -> DataFrame:
         "share", F.col("devices") / F.col("list_devices"))
     return shares.select("list_name", "tag", "devices", "share", "overall_share",
                          (F.col("share") / F.col("overall_share")).alias("lift"))
+
+
+def lookalikes(profiles: DataFrame, in_audience: Column) -> DataFrame:
+    """Profiles outside an audience, scored by how much their tags resemble those of the audience.
+
+    A tag's weight is the log ratio of its smoothed shares inside and outside the audience; a
+    profile's ``score`` is the mean weight of its ``tags_scored`` distinct tags, null without tags.
+    """
+    own = F.coalesce(F.array_compact(F.array_distinct("tags")), F.array().cast("array<string>"))
+    rows = profiles.select("_id", own.alias("own"), F.coalesce(in_audience, F.lit(False)).alias("inside"))
+    inside, outside = rows.agg(F.count_if("inside"), F.count_if(~F.col("inside"))).first()
+    tagged = rows.select("_id", "inside", F.explode("own").alias("tag"))
+    share = lambda held, of: F.log((F.count_if(held) + 1) / F.lit(of + 2))
+    weights = tagged.groupBy("tag").agg((share(F.col("inside"), inside) - share(~F.col("inside"), outside)).alias("weight"))
+    scores = tagged.where("NOT inside").join(weights, "tag").groupBy("_id").agg(F.avg("weight").alias("score"))
+    others = rows.where("NOT inside").select("_id", F.size("own").alias("tags_scored"))
+    return others.join(scores, "_id", "left")
+
+
+def frequent_sets(profiles: DataFrame, per_hundred: int = 1) -> DataFrame:
+    """Every set of tags that at least ``per_hundred`` in a hundred profiles carry together.
+
+    ``tags`` are in byte order; ``share`` is out of all profiles, those without tags too."""
+    total = profiles.count()
+    carried = profiles.select(F.array_compact(F.array_distinct("tags")).alias("items")).where(F.size("items") > 0)
+    known = carried.count()
+    # Half a profile below the least number, so that rounding decides nothing.
+    least = -(-total * per_hundred // 100)
+    sets = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0.5) / max(known, 1)).fit(carried).freqItemsets if known >= least else None
+    if sets is None:
+        return profiles.sparkSession.createDataFrame([], "tags array<string>, profiles bigint, share double")
+    return sets.select(F.array_sort("items").alias("tags"), F.col("freq").alias("profiles"), (F.col("freq") / total).alias("share"))

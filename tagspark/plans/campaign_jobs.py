@@ -57,3 +57,9 @@ def campaign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     campaigns = read_table(spark, data_dir, "tag_campaigns")
     keys = write_state(C.campaign_keys(campaigns, read_table(spark, data_dir, "id_list_lines")), "campaign-keys")
     return C.audit_campaigns(read_table(spark, data_dir, "profile_store"), campaigns, keys)
+
+
+def profile_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which campaign added and which removed each tag of each device, and when."""
+    events = C.campaign_events(read_table(spark, data_dir, "tag_campaigns"), read_table(spark, data_dir, "id_list_lines"))
+    return write_state(C.tag_history(read_table(spark, data_dir, "profile_store"), events), "tag-history")

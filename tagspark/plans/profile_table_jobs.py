@@ -7,6 +7,7 @@ Tables: ``profile_store`` and its next version ``profile_store_next (_id, tags,
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tagspark.operators import profile_tables as T
 from tagspark.operators import profiles as P
 from tagspark.operators.authors import AUTHOR_SCHEMA, upsert_authors
 from tagspark.operators.campaigns import list_device_keys
+from tagspark.operators.erasure import named_device, record_line_id, split_erased
 from tagspark.sources.io import read_table, scan_id_text
 from tagspark.sources.state import write_state
 
@@ -73,3 +75,28 @@ def retag_id_files(spark: SparkSession, profiles: DataFrame, path: str, remove:
     found = write_state(P.lookup_tags(lines, retagged), "file-tags")
     log.info("ids read: %d, distinct: %d, rows found: %d", lines.count(), n, found.count())
     return found
+
+
+def lookalike_profiles(spark: SparkSession, data_dir: str, tags: tuple[str, ...] = ("mh_game", "td_auto")) -> DataFrame:
+    """How much every other profile resembles those that carry one of ``tags``."""
+    audience = F.exists("tags", lambda t: t.isin(*tags))
+    return T.lookalikes(read_table(spark, data_dir, "profile_store"), audience)
+
+
+def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of tags that one profile in a hundred or more carries together."""
+    return T.frequent_sets(read_table(spark, data_dir, "profile_store").select("tags"))
+
+
+def erase_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the devices named in the id lists from all tables; rows erased per device and table.
+
+    Each table is written anew without them."""
+    requests = read_table(spark, data_dir, "id_list_lines").select(named_device("value").alias("device"))
+    devices = write_state(requests.where("device IS NOT NULL").distinct(), "erased-devices")
+    gone = []
+    for name, id_value in (("profile_store", "_id"), ("profile_loads", "did"), ("tag_docs", "did"), ("tag_record_lines", record_line_id("value"))):
+        kept, erased = split_erased(read_table(spark, data_dir, name), id_value, devices)
+        write_state(kept, f"{name}-erased")
+        gone.append(erased.select("device", F.lit(name).alias("table_name"), "rows_erased"))
+    return reduce(DataFrame.unionAll, gone)

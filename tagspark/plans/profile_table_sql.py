@@ -70,3 +70,31 @@ SELECT substr(md5(s.by_user), 1, 24) AS _id, s.by_user, s.articles, s.likes, s.t
        s.titles[1] AS first_title, s.titles[-1] AS last_title, coalesce(l.tags, []::VARCHAR[]) AS tags
 FROM totals s LEFT JOIN lists l ON l.by_user = s.by_user
 """
+
+LOOKALIKE_PROFILES_SQL = """
+WITH p AS (SELECT _id, list_filter(list_distinct(coalesce(tags, []::VARCHAR[])), lambda x: x IS NOT NULL) AS tags FROM profile_store),
+q AS (SELECT *, list_contains(tags, 'mh_game') OR list_contains(tags, 'td_auto') AS inside FROM p),
+n AS (SELECT count(*) FILTER (inside) AS a, count(*) FILTER (NOT inside) AS o FROM q),
+t AS (SELECT _id, inside, unnest(tags) AS tag FROM q),
+w AS (SELECT tag, ln((count(*) FILTER (inside) + 1) / (any_value(a) + 2)) - ln((count(*) FILTER (NOT inside) + 1) / (any_value(o) + 2)) AS weight
+      FROM t, n GROUP BY tag),
+s AS (SELECT _id, avg(weight) AS score FROM t JOIN w USING (tag) GROUP BY _id)
+SELECT q._id, len(q.tags)::INT AS tags_scored, s.score FROM q LEFT JOIN s ON s._id = q._id WHERE NOT inside
+"""
+
+_DEVICE = """CASE WHEN b LIKE '%-%' AND length(b) = 36 THEN upper(b) || ':ifa'
+                  WHEN b NOT LIKE '%-%' AND length(b) = 32 THEN lower(b) || ':didmd5' END"""
+ERASE_DEVICES_SQL = f"""
+WITH ids AS (
+  SELECT 'request' AS table_name, value AS v FROM id_list_lines
+  UNION ALL SELECT 'profile_store', _id FROM profile_store
+  UNION ALL SELECT 'profile_loads', did FROM profile_loads
+  UNION ALL SELECT 'tag_docs', did FROM tag_docs
+  UNION ALL SELECT 'tag_record_lines', replace(split_part(substr(value, strpos(value, ':') + 1), ',', 1), '"', '')
+            FROM tag_record_lines WHERE contains(value, ':')),
+bare AS (SELECT table_name, trim(split_part(v, ':', 1), ' ' || chr(9) || chr(10) || chr(13)) AS b FROM ids),
+named AS (SELECT table_name, {_DEVICE} AS device FROM bare)
+SELECT device, table_name, count(*) AS rows_erased FROM named
+WHERE table_name <> 'request' AND device IN (SELECT device FROM named WHERE table_name = 'request' AND device IS NOT NULL)
+GROUP BY device, table_name
+"""

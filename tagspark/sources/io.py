@@ -6,6 +6,8 @@ to a new folder, or append to the profile table after the key check.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -153,6 +155,20 @@ def write_hash_partitioned(df: DataFrame, table: str, key: str = "_id", buckets:
     return df.sparkSession.table(table)
 
 
+def read_key_buckets(spark: SparkSession, table: str, keys: DataFrame, key: str = "_id") -> DataFrame:
+    """The files of a bucketed table that can hold any of ``keys``, for a lookup of a list.
+
+    ``table`` is one that :func:`write_hash_partitioned` wrote with buckets on ``key``. The buckets of
+    the keys are worked out first, at most as many numbers as the table has buckets."""
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(int(described["Num Buckets"])))
+    wanted = {r[0] for r in keys.select(bucket).distinct().collect()}
+    # Spark writes a file's bucket number after the last underscore of its name.
+    stored = spark.table(table)
+    files = [f for f in stored.inputFiles() if int(re.search(r"_(\d+)[^_/]*$", f)[1]) in wanted]
+    return spark.read.schema(stored.schema).parquet(*files) if files else stored.limit(0)
+
+
 def write_range_partitioned(df: DataFrame, path: str, key: str = "_id", files: int = 64) -> DataFrame:
     """Write ``df`` in ``files`` files over disjoint ascending ranges of ``key``, each sorted.
 

@@ -106,10 +106,10 @@ def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
-def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed batch outputs under ``root`` as one table (empty if none); with ``before``,
-    only those of earlier batches."""
-    paths = [p for n, p in committed_batches(spark, root).items() if before is None or n < before]
+def read_committed(spark: SparkSession, root: str, schema: str, before: int | None = None, after: int = -1) -> DataFrame:
+    """All committed batch outputs under ``root`` as one table (empty if none); with ``before`` or
+    ``after``, only those of earlier or later batches."""
+    paths = [p for n, p in committed_batches(spark, root).items() if n > after and (before is None or n < before)]
     empty = spark.createDataFrame([], schema)
     if not paths:
         return empty

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.operators.profiles import lookup_tags
-from tagspark.sources.state import read_committed, write_batch_once
+from tagspark.sources.state import committed_batches, read_committed, write_batch_once
 
 # Columns of a landed tag record file and of a landed id list file.
 RECORD_LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
@@ -123,13 +123,17 @@ def current_docs(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
 
 
 def stream_apply_campaigns(spark: SparkSession, landing: str, profiles: DataFrame, lines: DataFrame, out: str,
-                           checkpoint: str, files_per_batch: int = 16, available_now: bool = True) -> DataFrame:
+                           checkpoint: str, files_per_batch: int = 16, available_now: bool = True,
+                           compact_every: int = 20) -> DataFrame:
     """Apply add and remove campaigns to the profile table as they are issued.
 
     Campaigns must land in the order they are issued; within a micro-batch any order will do.
     Each micro-batch commits the new rows of the profiles it touched, not the whole table, and
     the campaigns it applied; :func:`current_profiles` gives the table as of the last batch, and
     ``<out>/applied`` the campaigns behind it. Returns that table.
+
+    Every ``compact_every`` batches the newest row of each profile touched so far is written in one
+    place, so a batch reads that and the few batches since, however long the stream runs.
     """
     campaigns = _landed(spark, landing, CAMPAIGN_SCHEMA, files_per_batch)
 
@@ -140,13 +144,25 @@ def stream_apply_campaigns(spark: SparkSession, landing: str, profiles: DataFram
         write_batch_once(new, f"{out}/profiles", batch_id)
         write_batch_once(batch.where(F.col("action").isin("add", "remove")).select("campaign_id", "action", "issued_at"),
                          f"{out}/applied", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            write_batch_once(profile_versions(spark, out), f"{out}/compacted", batch_id)
 
     _run(campaigns.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now)
     return current_profiles(spark, out, profiles)
 
 
+def profile_versions(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The newest committed row of every profile that a batch touched, with its ``version``.
+
+    Reads the last compaction and the batches after it."""
+    compacted = max((n for n in committed_batches(spark, f"{out}/compacted") if before is None or n < before), default=-1)
+    base = read_committed(spark, f"{out}/compacted", PROFILE_VERSION_SCHEMA, before=compacted + 1, after=compacted - 1)
+    since = read_committed(spark, f"{out}/profiles", PROFILE_VERSION_SCHEMA, before=before, after=compacted)
+    newest = F.max_by(F.struct("tags", "os", "version"), "version").alias("row")
+    return base.unionByName(since).groupBy("_id").agg(newest).select("_id", "row.*")
+
+
 def current_profiles(spark: SparkSession, out: str, profiles: DataFrame, before: int | None = None) -> DataFrame:
     """``profiles`` with the newest committed row of every profile that a batch touched."""
-    versions = read_committed(spark, f"{out}/profiles", PROFILE_VERSION_SCHEMA, before=before)
-    newest = versions.groupBy("_id").agg(F.max_by(F.struct("tags", "os"), "version").alias("row")).select("_id", "row.*")
+    newest = profile_versions(spark, out, before).drop("version")
     return profiles.select("_id", "tags", "os").join(newest, "_id", "left_anti").unionByName(newest)

@@ -9,7 +9,7 @@ from tagspark.sources.io import read_table
 from tests.conftest import assert_same_rows, rows_of_spark
 
 JOBS = ["profile_table_diff", "save_latest_profiles", "unify_device_profiles", "audience_tag_lift",
-        "upsert_author_documents"]
+        "upsert_author_documents", "lookalike_profiles", "erase_devices"]
 
 
 @pytest.mark.parametrize("name", JOBS)

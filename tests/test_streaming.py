@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.plans.record_jobs import merge_record_lines
 from tagspark.sources.state import committed_batches, write_batch_once
@@ -106,3 +107,24 @@ def test_streams_equal_batch_for_split_short_and_very_late_files(spark):
     docs = spark.createDataFrame([("d1", "k1", ["w"])], "_id string, did string, tags array<string>")
     merged = L.stream_merge_tag_records(spark, root, docs, out=f"{work}/docs", rejects=f"{work}/rejects", checkpoint=f"{work}/c2")
     assert rows_of_spark(merged) == rows_of_spark(merge_record_lines(docs, lines))
+
+
+def test_compacted_stream_reads_few_batches(spark):
+    """A stream that stops and goes on equals the campaigns in one go, and compaction bounds what it reads."""
+    root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    profiles = spark.createDataFrame([(f"k{k}", ["a"], "ios") for k in range(6)], "_id string, tags array<string>, os string")
+    lines = spark.createDataFrame([(f"l{k % 3}", 1 + k, f"k{k}") for k in range(8)], "list_name string, line_no long, value string")
+    t = dt.datetime(2026, 1, 1)
+    orders = [(n, f"l{n % 3}", "remove" if n % 4 == 3 else "add", "a,b" if n % 2 else f"t{n}", t + dt.timedelta(minutes=n)) for n in range(11)]
+    for part in (orders[:6], orders[6:]):
+        for order in part:
+            path = os.path.join(root, f"delivery={order[0]}")
+            spark.createDataFrame([order], L.CAMPAIGN_SCHEMA).coalesce(1).write.parquet(path)
+            for name in os.listdir(path):
+                when = order[4].replace(tzinfo=dt.timezone.utc).timestamp()
+                os.utime(os.path.join(path, name), (when, when))
+        got = L.stream_apply_campaigns(spark, root, profiles, lines, out=work, checkpoint=f"{work}/ckpt", files_per_batch=1, compact_every=4)
+    whole = C.apply_campaigns(profiles, C.campaign_events(spark.createDataFrame(orders, L.CAMPAIGN_SCHEMA), lines))
+    assert rows_of_spark(got) == rows_of_spark(whole)
+    read = {f.split("attempt=")[0].removeprefix("file://").removeprefix(work) for f in L.profile_versions(spark, work).inputFiles()}
+    assert read == {"/compacted/batch=7/", "/profiles/batch=8/", "/profiles/batch=9/", "/profiles/batch=10/"}
