@@ -25,8 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagspark.functions.ids import normalize_device_id
-from tagspark.functions.tags import join_tags, split_tags_drop_trailing
+from tagspark.functions.ids import normalize_device_id, unify_device_key
+from tagspark.functions.tags import join_tags, split_tags_drop_trailing, split_tags_keep_empty
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
 
 
@@ -264,3 +264,31 @@ def tag_history(profiles: DataFrame, events: DataFrame) -> DataFrame:
     spans = turns.withColumn("end", F.lead("ord").over(in_order)).where("held")
     return spans.select("_id", "tag", F.col("ord.campaign_id").alias("added_by"), F.col("ord.issued_at").alias("added_at"),
                         F.col("end.campaign_id").alias("removed_by"), F.col("end.issued_at").alias("removed_at"))
+
+
+def latest_loads(loads: DataFrame) -> DataFrame:
+    """``(_id, tags, os, loaded_at)`` of every device's newest load row, at midnight UTC of its day.
+
+    Spellings of a device's id count as one; rows without a ``did`` are left out."""
+    newest = loads.where("did IS NOT NULL").groupBy(unify_device_key("did").alias("_id")).agg(
+        F.max(F.struct("batch_dt", "source", "tags", "os")).alias("load"))
+    return newest.select("_id", split_tags_keep_empty("load.tags").alias("tags"), "load.os",
+                         F.timestamp_seconds(F.unix_date("load.batch_dt") * 86_400).alias("loaded_at"))
+
+
+def later_events(loaded: DataFrame, campaigns: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Changes by campaigns and tag records that a device's newest load does not undo.
+
+    They have the shape of :func:`campaign_events`, so :func:`apply_campaigns` applies them: a
+    record adds its tags like a campaign. At equal times loads come first, then campaigns by id,
+    then records by file and line."""
+    order = lambda at, step, *rest: F.struct(F.col(at).alias("at"), F.lit(step).alias("step"), *[
+        (F.col(r) if r else F.lit(None)).cast(kind).alias(n)
+        for r, kind, n in zip(rest, ("bigint", "string", "bigint"), ("campaign", "file", "line"))])
+    listed = lines.select("list_name", unify_device_key("value").alias("_id")).distinct()
+    by_campaign = listed.join(change_campaigns(campaigns), "list_name").select(
+        "_id", order("ord.issued_at", 0, "campaign_id", None, None).alias("ord"), "action", "pieces")
+    by_record = records.select(unify_device_key("key").alias("_id"), order("landed_at", 1, None, "file_name", "line_no").alias("ord"),
+                               F.lit("add").alias("action"), F.array_distinct("tags").alias("pieces"))
+    events = by_campaign.unionByName(by_record).join(loaded.select("_id", "loaded_at"), "_id", "left")
+    return events.where("loaded_at IS NULL OR ord.at >= loaded_at").drop("loaded_at")

@@ -1,8 +1,8 @@
 """Table changes: insert, replace, update, upsert and delete, each returning the new table.
 
 A table is a DataFrame with a unique, non-null key column (``_id``). "First match" is the
-matching row with the lowest key, so every change is deterministic. A change never
-writes; the jobs in :mod:`tagspark.plans` write the state they return.
+matching row with the lowest key, so every change is deterministic. A change does not
+write the new table; the jobs in :mod:`tagspark.plans` write the state they return.
 
 Matching is decided once, on the old values, before any field changes. A predicate that
 is unknown (null) counts as no match.
@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from tagspark.operators.actions import Action, new_values
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
+from tagspark.sources.state import write_state
 
 _HIT = "__hit"
 _FIRST = "__first"
@@ -120,6 +121,8 @@ def upsert_by_key(
         update, insert = new_values(old, actions), new_values(nothing, actions, inserting=True)
     elif can_fold(actions):
         ch, actions = fold_changes(ch, _KEY, actions, order)
+        # It is read several times below.
+        ch = write_state(ch, "folded-changes")
         update, insert = new_values(old, actions), new_values(nothing, actions, inserting=True)
     else:
         ch, update, insert = _replay(df, ch, actions, order)

@@ -42,16 +42,16 @@ def record_is_well_formed(value: Column | str) -> Column:
     )
 
 
-def cut_record(value: Column | str, blank_tag: bool = False) -> tuple[Column, Column]:
+def cut_record(value: Column | str) -> tuple[Column, Column]:
     """``(key, tags)`` cut from a lower-cased record line; only meaningful on well-formed lines.
 
-    An empty tag list ``[]`` gives no tags or, with ``blank_tag``, the one tag ``''``.
+    An empty tag list ``[]`` gives the one tag ``''``.
     """
     v = F.lower(F.col(value) if isinstance(value, str) else value)
     key = F.regexp_replace(_between(v, ":", ","), '"', "")
     text = F.regexp_replace(_between(v, "[", "]"), '"', "")
     tags = split_tags_drop_trailing(text)
-    return key, F.when(text == "", F.array(F.lit(""))).otherwise(tags) if blank_tag else tags
+    return key, F.when(text == "", F.array(F.lit(""))).otherwise(tags)
 
 
 @dataclass
@@ -62,16 +62,16 @@ class ParsedRecords:
     rejects: DataFrame
 
 
-def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file_name", "line_no", "landed_at"),
-                  blank_tag: bool = False) -> ParsedRecords:
+def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file_name", "line_no", "landed_at")
+                  ) -> ParsedRecords:
     """Split lines longer than three characters into accepted records and rejects.
 
     Lines of three characters or fewer are dropped, neither accepted nor rejected.
-    ``blank_tag`` is that of :func:`cut_record`. One per-row pass; no shuffle.
+    One per-row pass; no shuffle.
     """
     long_enough = lines.where(F.char_length(value) > 3)
     ok = record_is_well_formed(F.lower(F.col(value)))
-    key, tags = cut_record(value, blank_tag)
+    key, tags = cut_record(value)
     records = long_enough.where(ok).select(*keep, key.alias("key"), tags.alias("tags"))
     rejects = long_enough.where(~ok).select(*keep, F.col(value))
     return ParsedRecords(records, rejects)

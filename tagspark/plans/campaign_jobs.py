@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagspark.operators import campaigns as C
 from tagspark.operators.merge import change_set_size
+from tagspark.operators.tag_records import parse_records
 from tagspark.sources.io import read_table
 from tagspark.sources.state import write_state
 
@@ -63,3 +64,21 @@ def profile_tag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which campaign added and which removed each tag of each device, and when."""
     events = C.campaign_events(read_table(spark, data_dir, "tag_campaigns"), read_table(spark, data_dir, "id_list_lines"))
     return write_state(C.tag_history(read_table(spark, data_dir, "profile_store"), events), "tag-history")
+
+
+def replay_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every device's profile, rebuilt from all loads, campaigns and tag records in time order.
+
+    A load replaces a profile, so only what came after a device's newest one counts. Loads without a
+    device id and rejected record lines go to quarantine tables."""
+    loads = read_table(spark, data_dir, "profile_loads")
+    write_state(loads.where("did IS NULL"), "load-rejects")
+    parsed = parse_records(read_table(spark, data_dir, "tag_record_lines"))
+    write_state(parsed.rejects, "record-rejects")
+    loaded = write_state(C.latest_loads(loads), "latest-loads")
+    events = write_state(C.later_events(loaded, read_table(spark, data_dir, "tag_campaigns"),
+                                        read_table(spark, data_dir, "id_list_lines"), parsed.records), "later-events")
+    changes = write_state(C.campaign_changes(events), "later-changes")
+    touched, change_bytes = change_set_size(changes)
+    profiles = C.apply_campaign_changes(loaded.drop("loaded_at"), changes, change_rows=touched, change_bytes=change_bytes)
+    return write_state(profiles, "profiles-replayed")

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 def parse_tag_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records cut into key and tags, an empty tag list giving the tag ``''``; rejected
     lines go to a quarantine table."""
-    parsed = R.parse_records(read_table(spark, data_dir, "tag_record_lines"), blank_tag=True)
+    parsed = R.parse_records(read_table(spark, data_dir, "tag_record_lines"))
     write_state(parsed.rejects, "record-rejects")
     return parsed.records
 
@@ -38,15 +38,14 @@ def tag_lines_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.hourly_line_counts(R.dedupe_lines(read_table(spark, data_dir, "tag_record_lines")))
 
 
-def merge_record_lines(docs: DataFrame, lines: DataFrame, order: tuple[str, ...] = R.APPLY_ORDER,
-                       blank_tag: bool = False) -> DataFrame:
+def merge_record_lines(docs: DataFrame, lines: DataFrame, order: tuple[str, ...] = R.APPLY_ORDER) -> DataFrame:
     """Merge raw record lines into the tag documents, in the given order, and return the new table.
 
     Rejected lines are quarantined with their file name and line number; the counts of
     lines read, merged and rejected are logged. The new table is written to a fresh state
     folder and read back.
     """
-    parsed = R.parse_records(lines, keep=order, blank_tag=blank_tag)
+    parsed = R.parse_records(lines, keep=order)
     rejects = write_state(parsed.rejects, "record-rejects")
     records = write_state(parsed.records, "records")
     new_tags = write_state(R.new_tags_per_key(records, order), "record-keys")
@@ -69,7 +68,7 @@ def merge_record_files(spark: SparkSession, docs: DataFrame, path: str) -> DataF
     """Merge text files of record lines, in folders ``file_name=<name>`` under ``path``, into the
     tag documents: files by name, lines as they stand in the file."""
     lines = to_text_lines(spark, path, name_column="file_name")
-    return merge_record_lines(docs, lines, order=("file_name", "block", "seq"), blank_tag=True)
+    return merge_record_lines(docs, lines, order=("file_name", "block", "seq"))
 
 
 def tag_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,13 @@ _WELL_FORMED = (
 _KEY = "replace(substr(v, strpos(v, ':') + 1, strpos(v, ',') - strpos(v, ':') - 1), '\"', '')"
 _RAW_TAGS = "replace(substr(v, strpos(v, '[') + 1, strpos(v, ']') - strpos(v, '[') - 1), '\"', '')"
 _TAG_TEXT = f"regexp_replace({_RAW_TAGS}, ',+$', '')"
-_TAGS = f"CASE WHEN {_TAG_TEXT} = '' THEN []::VARCHAR[] ELSE string_split({_TAG_TEXT}, ',') END"
-
-# An empty tag text is one empty tag here; the merge of the line table counts it as no tag.
-_TAGS_OR_BLANK = f"CASE WHEN {_RAW_TAGS} = '' THEN [''] ELSE {_TAGS} END"
+# An empty tag text is one empty tag, one of commas alone is none.
+_TAGS = (f"CASE WHEN {_RAW_TAGS} = '' THEN [''] WHEN {_TAG_TEXT} = '' THEN []::VARCHAR[] "
+         f"ELSE string_split({_TAG_TEXT}, ',') END")
 
 PARSE_TAG_RECORD_LINES_SQL = f"""
 WITH l AS (SELECT file_name, line_no, landed_at, lower(value) AS v FROM tag_record_lines WHERE length(value) > 3)
-SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS_OR_BLANK} AS tags FROM l WHERE {_WELL_FORMED}
+SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS} AS tags FROM l WHERE {_WELL_FORMED}
 """
 
 DEDUPE_TAG_RECORD_LINES_SQL = """
@@ -38,11 +37,11 @@ SELECT hour, count(*) AS files, sum(lines)::BIGINT AS lines, sum(accepted)::BIGI
 FROM files GROUP BY hour
 """
 
-def _merge_sql(tags: str, order: str) -> str:
-    """The merge of record lines whose tags are cut by ``tags``, applied in ``order``."""
+def _merge_sql(order: str) -> str:
+    """The merge of record lines, applied in ``order``."""
     return f"""
 WITH l AS (SELECT file_name, line_no, landed_at, lower(value) AS v FROM tag_record_lines WHERE length(value) > 3),
-ok AS (SELECT file_name, line_no, landed_at, {_KEY} AS key, {tags} AS tags FROM l WHERE {_WELL_FORMED}),
+ok AS (SELECT file_name, line_no, landed_at, {_KEY} AS key, {_TAGS} AS tags FROM l WHERE {_WELL_FORMED}),
 t AS (
   SELECT key, unnest(tags) AS tag, unnest(generate_series(1, len(tags))) AS i, landed_at, file_name, line_no
   FROM ok WHERE len(tags) > 0),
@@ -70,8 +69,8 @@ FROM tag_docs d FULL OUTER JOIN ch c ON d._id = c._id
 """
 
 
-MERGE_TAG_RECORD_LINES_SQL = _merge_sql(_TAGS, "landed_at, file_name, line_no")
-MERGE_TAG_RECORD_FILES_SQL = _merge_sql(_TAGS_OR_BLANK, "file_name, line_no")
+MERGE_TAG_RECORD_LINES_SQL = _merge_sql("landed_at, file_name, line_no")
+MERGE_TAG_RECORD_FILES_SQL = _merge_sql("file_name, line_no")
 
 TAG_RECORD_COUNTS_SQL = f"""
 WITH l AS (SELECT value, lower(value) AS v FROM tag_record_lines)

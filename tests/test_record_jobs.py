@@ -36,7 +36,7 @@ def test_cut_by_position(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, value string, landed_at timestamp")
     parsed = R.parse_records(lines)
     got = {r.line_no: (r.key, r.tags) for r in parsed.records.collect()}
-    assert got == {1: (" ab12", ["td_x", "up_y"]), 2: ("k", []), 4: ("[a]", ["a"])}
+    assert got == {1: (" ab12", ["td_x", "up_y"]), 2: ("k", [""]), 4: ("[a]", ["a"])}
     assert sorted(r.line_no for r in parsed.rejects.collect()) == [5, 6]
 
 
