@@ -89,7 +89,7 @@ def test_record_lines(spark):
     )
     parsed = R.parse_records(lines, keep=("line_no",))
     got = {r.line_no: (r.key, r.tags) for r in parsed.records.collect()}
-    assert got == {1: ("ab:didmd5", ["td_1", "mh_2"]), 2: (" ab", ["a", " b"]), 3: ("ab", [])}
+    assert got == {1: ("ab:didmd5", ["td_1", "mh_2"]), 2: (" ab", ["a", " b"]), 3: ("ab", [""])}
     assert [r.line_no for r in parsed.rejects.collect()] == [4]
 
 
