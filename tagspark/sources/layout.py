@@ -36,11 +36,10 @@ def balanced_ranges(df: DataFrame, key: str, size: Column, ranges: int) -> DataF
 def write_balanced_ranges(df: DataFrame, path: str, key: str, size: Column, ranges: int = 64) -> DataFrame:
     """Write one file per range of :func:`balanced_ranges`, sorted by ``key``; return the ranges."""
     found = write_state(balanced_ranges(df, key, size, ranges), "key-ranges")
-    # One value per range, in order.
-    lasts = [r["last"] for r in found.orderBy("range_no").select("last", "range_no").collect()]
-    numbers = [r.range_no for r in found.select("range_no").orderBy("range_no").collect()]
-    place = _rank(F.col(key), lasts[:-1], inclusive=False)
-    number = F.get(F.array(*map(F.lit, numbers)), place) if numbers else F.lit(0)
+    # One row per range.
+    cuts = found.orderBy("range_no").collect()
+    place = _rank(F.col(key), [r["last"] for r in cuts[:-1]], inclusive=False)
+    number = F.get(F.array(*[F.lit(r["range_no"]) for r in cuts]), place) if cuts else F.lit(0)
     (df.withColumn("range_no", number).repartition(ranges, "range_no").sortWithinPartitions("range_no", key)
      .write.mode("errorifexists").partitionBy("range_no").parquet(path))
     return found
