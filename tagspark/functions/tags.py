@@ -40,7 +40,7 @@ def split_tags_drop_trailing(c: Column | str) -> Column:
     Inner empty pieces stay (``'a,,b'`` gives ``['a','','b']``); ``''`` and ``',,'`` give
     ``[]``; null stays null. Nothing is trimmed.
     """
-    v = F.regexp_replace(as_col(c), ",+$", "")
+    v = F.rtrim(as_col(c), F.lit(","))
     return F.when(v == "", F.array().cast("array<string>")).otherwise(F.split(v, ",", -1))
 
 

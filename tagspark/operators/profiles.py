@@ -19,6 +19,7 @@ from tagspark.functions.tags import (
     tags_by_provider,
 )
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
+from tagspark.sources.state import write_state
 
 def empty_tags() -> Column:
     """An empty string array."""
@@ -47,11 +48,12 @@ def split_unique_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``key`` is non-null and occurs once, and the rest.
 
     Only keys are counted, which hashes them and combines a hot key's rows before the shuffle.
-    The (usually small) set of repeated keys then splits the rows by an anti-join and a
-    semi-join.
+    The (usually small) set of repeated keys is written down once and then splits the rows by an
+    anti-join and a semi-join.
     """
     known = rows.where(F.col(key).isNotNull())
-    repeated = known.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select(key)
+    counted = known.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    repeated = write_state(counted.where("__n > 1").select(key), "repeated-keys")
     accepted = known.join(repeated, key, "left_anti").select(*rows.columns)
     rejects = rows.where(F.col(key).isNull()).unionByName(rows.join(repeated, key, "left_semi"))
     return accepted, rejects

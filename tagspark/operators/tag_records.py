@@ -42,16 +42,9 @@ def record_is_well_formed(value: Column | str) -> Column:
     )
 
 
-def cut_record(value: Column | str) -> tuple[Column, Column]:
-    """``(key, tags)`` cut from a lower-cased record line; only meaningful on well-formed lines.
-
-    An empty tag list ``[]`` gives the one tag ``''``.
-    """
-    v = F.lower(F.col(value) if isinstance(value, str) else value)
-    key = F.regexp_replace(_between(v, ":", ","), '"', "")
-    text = F.regexp_replace(_between(v, "[", "]"), '"', "")
-    tags = split_tags_drop_trailing(text)
-    return key, F.when(text == "", F.array(F.lit(""))).otherwise(tags)
+def record_key(line: Column | str) -> Column:
+    """Key of a lower-cased record line; only meaningful on well-formed lines."""
+    return F.replace(_between(F.col(line) if isinstance(line, str) else line, ":", ","), F.lit('"'), F.lit(""))
 
 
 @dataclass
@@ -66,15 +59,18 @@ def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
                   ) -> ParsedRecords:
     """Split lines longer than three characters into accepted records and rejects.
 
-    Lines of three characters or fewer are dropped, neither accepted nor rejected.
-    One per-row pass; no shuffle.
+    Lines of three characters or fewer are dropped, neither accepted nor rejected. An empty tag
+    list ``[]`` gives the one tag ``''``. One per-row pass; no shuffle.
     """
     long_enough = lines.where(F.char_length(value) > 3)
-    ok = record_is_well_formed(F.lower(F.col(value)))
-    key, tags = cut_record(value)
-    records = long_enough.where(ok).select(*keep, key.alias("key"), tags.alias("tags"))
+    ok = record_is_well_formed(value)
+    # Each select is one step of the cut, so that no text is lowered or cut twice.
+    lowered = long_enough.where(ok).select(*keep, F.lower(value).alias("__line"))
+    cut = lowered.select(*keep, record_key("__line").alias("key"), _between(F.col("__line"), "[", "]").alias("__tags"))
+    text = cut.withColumn("__tags", F.replace("__tags", F.lit('"'), F.lit("")))
+    tags = F.when(F.col("__tags") == "", F.array(F.lit(""))).otherwise(split_tags_drop_trailing("__tags"))
     rejects = long_enough.where(~ok).select(*keep, F.col(value))
-    return ParsedRecords(records, rejects)
+    return ParsedRecords(text.select(*keep, "key", tags.alias("tags")), rejects)
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
@@ -102,14 +98,17 @@ def tags_in_order(positions: DataFrame) -> DataFrame:
     """Per key its distinct tags by first position, as ``new_tags``; ``[]`` if it has none.
 
     ``positions`` may hold a tag of a key several times, as when batches are put together."""
-    first = positions.groupBy("key", "tag").agg(F.min("pos").alias("pos"))
+    return _listed(positions.groupBy("key", "tag").agg(F.min("pos").alias("pos")))
+
+
+def _listed(first: DataFrame) -> DataFrame:
     listed = F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("pos", "tag")))
     return first.groupBy("key").agg(F.transform(F.sort_array(listed), lambda s: s["tag"]).alias("new_tags"))
 
 
 def new_tags_per_key(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER) -> DataFrame:
     """Per key, the distinct record tags in order of first appearance, as ``new_tags``."""
-    return tags_in_order(first_positions(records, order))
+    return _listed(first_positions(records, order))
 
 
 def object_id_of(key: Column) -> Column:
@@ -173,7 +172,7 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
             file_hour("file_name").alias("hour"),
             "file_name",
             "landed_at",
-            record_is_well_formed(F.lower(F.col("value"))).alias("__ok"),
+            record_is_well_formed("value").alias("__ok"),
         )
         .groupBy("hour", "file_name")
         .agg(

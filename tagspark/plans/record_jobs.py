@@ -41,19 +41,15 @@ def tag_lines_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_record_lines(docs: DataFrame, lines: DataFrame, order: tuple[str, ...] = R.APPLY_ORDER) -> DataFrame:
     """Merge raw record lines into the tag documents, in the given order, and return the new table.
 
-    Rejected lines are quarantined with their file name and line number; the counts of
-    lines read, merged and rejected are logged. The new table is written to a fresh state
+    Rejected lines are quarantined with their file name and line number; how many there are, and
+    how many keys the others touch, is logged. The new table is written to a fresh state
     folder and read back.
     """
     parsed = R.parse_records(lines, keep=order)
     rejects = write_state(parsed.rejects, "record-rejects")
-    records = write_state(parsed.records, "records")
-    new_tags = write_state(R.new_tags_per_key(records, order), "record-keys")
+    new_tags = write_state(R.new_tags_per_key(parsed.records, order), "record-keys")
     n_keys, change_bytes = change_set_size(new_tags)
-    log.info(
-        "record lines read: %d, merged: %d, rejected: %d, keys: %d",
-        lines.count(), records.count(), rejects.count(), n_keys,
-    )
+    log.info("record lines rejected: %d, keys merged: %d", rejects.count(), n_keys)
     return write_state(R.merge_into_docs(docs, new_tags, change_rows=n_keys, change_bytes=change_bytes),
                        "tag-docs")
 
@@ -75,8 +71,8 @@ def tag_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge job's counters: lines read, lines of three characters or fewer (skipped),
     accepted and rejected lines, and the distinct keys the accepted lines touch."""
     lines = read_table(spark, data_dir, "tag_record_lines")
-    ok = R.record_is_well_formed(F.lower(F.col("value")))
-    key, _ = R.cut_record("value")
+    ok = R.record_is_well_formed("value")
+    key = R.record_key(F.lower("value"))
     return lines.agg(
         F.count(F.lit(1)).cast("bigint").alias("lines_read"),
         F.count_if(F.char_length("value") <= 3).cast("bigint").alias("skipped"),
