@@ -10,6 +10,11 @@ compared in blocks of bounded size: the signatures give an estimate of the simil
 for registers that agree by chance, and pairs near or above the limit are confirmed on the sets.
 Equal sets count as one throughout, however many documents have them, and a block returns which
 sets hang together, not the pairs, so groups of thousands of copies stay cheap.
+
+A group too large for one block is dealt over several, and one of its sets visits them all: this
+links a large cluster of near copies at the cost of reading it once. Sets that still hang apart are
+then compared within each band they share, those outside the band's largest cluster with all others.
+Long chains of weakly similar texts thus cost a bounded number of copies of each.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ from tagspark.sources.state import write_state
 
 BANDS, ROWS = 40, 6
 MANTISSA_BITS = 10
-#: Shingles in a block of candidates, eight bytes each.
-BLOCK_SHINGLES = 1 << 20
+#: Shingles in a block of candidates, eight bytes each; a set counts as this many at least.
+BLOCK_SHINGLES, LEAST_SHINGLES = 1 << 20, 64
 _REGISTERS = BANDS * ROWS
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 32, (_REGISTERS, 2), dtype=np.uint32) | np.uint32(1)
 
@@ -116,41 +121,49 @@ def _shingled(text: str, size: int, bands: bool):
     return F.arrow_udf(encode, "n bigint, fingerprint bigint, x array<bigint>")(F.col(text))
 
 
-def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(id, n_shingles, component_id)`` of every row of ``docs``.
-
-    Documents are linked if their shingle sets have a Jaccard similarity of ``percent`` or more;
-    ``component_id`` is the smallest id that links lead to. Words lie between white space, with
-    A-Z lowered. A text with fewer words than a shingle is one shingle of all its words; one
-    without words, or null, links with nothing. A row without an id has no component."""
-    rows = docs.select(F.col(id_col).alias("id"), _shingled(text, shingle_words, bands=True).alias("s"))
-    rows = write_state(rows.select("id", "s.n", "s.fingerprint", F.col("s.x").alias("bands")), "signatures")
-
-    # Sets that share a band, as edges to the smallest fingerprint there.
-    banded = rows.where("id IS NOT NULL").select("fingerprint", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("top")).where("hub <> top").drop("top")
-    edges = banded.join(shared, "band").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b"))
-    candidates = connected_components(edges)
-
-    # One document stands for each candidate set; groups too large for a block are dealt over
-    # several, and every two blocks of a group meet once.
-    classes = rows.where("id IS NOT NULL AND n > 0").groupBy("fingerprint").agg(F.min("id").alias("id"), F.first("n").alias("n"))
-    members = write_state(classes.join(candidates.withColumnRenamed("node", "fingerprint"), "fingerprint").withColumnRenamed("component", "group"), "candidates")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    slots = max(1, -(-(members.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES))
-    placed = members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")))
+def _dealt(members: DataFrame) -> DataFrame:
+    """``(id, fingerprint, places)``: the blocks (slot, group) in which each set is compared.
+
+    A group's blocks form a grid. A member stands in one row of it, a guest in one column too, so
+    every guest meets every member once, and no block holds more than a row's and a column's share."""
+    total = lambda weight: F.greatest(F.ceil(F.sum(weight) / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    grid = members.groupBy("group").agg(total("weight").alias("rows"), total(F.when(F.col("guest"), F.col("weight"))).alias("columns"))
+    slots = max(1, -(-(members.agg(F.sum("weight")).first()[0] or 0) // BLOCK_SHINGLES))
+    row, column = (F.pmod(F.xxhash64(F.lit(seed), "fingerprint"), F.col(size)) for seed, size in ((1, "rows"), (2, "columns")))
+    along = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda at: row * F.col("columns") + at)
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda at: at * F.col("columns") + column)
+    cells = F.when(F.col("guest"), F.array_union(along, down)).otherwise(along)
+    # Small groups share blocks.
+    slot = lambda cell: F.when(F.col("rows") * F.col("columns") == 1, F.pmod(F.xxhash64("group"), F.lit(slots))).otherwise(F.xxhash64("group", cell))
+    places = F.transform(cells, lambda cell: F.struct(slot(cell).alias("slot"), F.col("group").alias("group")))
+    return members.join(grid, "group").groupBy("id", "fingerprint").agg(F.flatten(F.collect_list(places)).alias("places"))
+
+
+def _apart(rows: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of groups of several blocks that share a band with sets they do not hang together
+    with yet, once for each such band; guests are those outside the band's largest cluster."""
+    large = members.groupBy("group").agg(F.sum("weight").alias("size")).where(F.col("size") > BLOCK_SHINGLES).select("group")
+    unsure = members.join(large, "group", "left_semi").join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    unsure = unsure.select("id", "fingerprint", "weight", F.coalesce("component", "fingerprint").alias("cluster"))
+    bands = rows.where("id IS NOT NULL").join(unsure.select("fingerprint", "cluster", "weight", F.col("id").alias("first")), "fingerprint").where("id = first")
+    banded = bands.select("id", "fingerprint", "weight", "cluster", F.explode("bands").alias("group")).distinct()
+    clusters = banded.groupBy("group", "cluster").agg(F.sum("weight").alias("size"))
+    split = clusters.groupBy("group").agg(F.max(F.struct("size", "cluster"))["cluster"].alias("largest"), F.count("*").alias("n")).where("n > 1")
+    return write_state(banded.join(split, "group").select("id", "fingerprint", "weight", "group", (F.col("cluster") != F.col("largest")).alias("guest")), "apart")
+
+
+def _links(texts: DataFrame, dealt: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Edges ``(a, b)`` between the sets that hang together within a block."""
+    dealt = write_state(dealt, "dealt")
     # Candidates grow with the corpus, so they are merged with the texts, never broadcast; a filter
     # of their ids keeps most other texts out of the shuffle. A repeated id can bring other texts
     # along; the fingerprint tells them apart.
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).where(may_be_in(members, "id", "id")).join(placed.hint("merge"), "id")
-    sets = texts.select("group", "blocks", "own", "fingerprint", _shingled("text", shingle_words, bands=False).alias("s")).where("s.fingerprint = fingerprint")
-    dealt = sets.select("group", "blocks", "own", "fingerprint", F.col("s.x").alias("shingles"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    pair = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
-    slot = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(slots))).otherwise(pair)
-    dealt = dealt.select("group", slot.alias("slot"), "fingerprint", "shingles")
+    found = texts.where(may_be_in(dealt, "id", "id")).join(dealt.hint("merge"), "id")
+    sets = found.select("places", "fingerprint", _shingled("text", shingle_words, bands=False).alias("s")).where("s.fingerprint = fingerprint")
+    placed = sets.select("fingerprint", F.col("s.x").alias("shingles"), F.explode("places").alias("place")).select("place.*", "fingerprint", "shingles")
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.select(["group", "slot", "fingerprint", "shingles"]).sort_by([("slot", "ascending"), ("group", "ascending"), ("fingerprint", "ascending")]).combine_chunks()
+        table = table.select(["group", "slot", "fingerprint", "shingles"]).sort_by([("group", "ascending"), ("fingerprint", "ascending")]).combine_chunks()
         group, node = table["group"].to_numpy(), table["fingerprint"].to_numpy()
         shingles = table["shingles"].combine_chunks()
         offsets = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
@@ -163,8 +176,39 @@ def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int
         linked = first != np.arange(len(group))
         return pa.table({"a": node[linked], "b": node[first[linked]]})
 
-    links = dealt.groupBy("slot").applyInArrow(link, "a bigint, b bigint")
-    found = connected_components(links).withColumnRenamed("node", "fingerprint")
+    return placed.groupBy("slot").applyInArrow(link, "a bigint, b bigint")
+
+
+def near_duplicates(docs: DataFrame, id_col: str, text: str, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(id, n_shingles, component_id)`` of every row of ``docs``.
+
+    Documents are linked if their shingle sets have a Jaccard similarity of ``percent`` or more;
+    ``component_id`` is the smallest id that links lead to. Words lie between white space, with
+    A-Z lowered. A text with fewer words than a shingle is one shingle of all its words; one
+    without words, or null, links with nothing. A row without an id has no component."""
+    rows = docs.select(F.col(id_col).alias("id"), _shingled(text, shingle_words, bands=True).alias("s"))
+    rows = write_state(rows.select("id", "s.n", "s.fingerprint", F.col("s.x").alias("bands")), "signatures")
+
+    # Sets that share a band, as edges to the smallest fingerprint there.
+    banded = rows.where("id IS NOT NULL").select("fingerprint", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("fingerprint").alias("hub"), F.max("fingerprint").alias("top")).where("hub <> top").drop("top")
+    edges = banded.join(shared, "band").select(F.col("fingerprint").alias("a"), F.col("hub").alias("b"))
+    candidates = connected_components(edges)
+
+    # One document stands for each candidate set.
+    classes = rows.where("id IS NOT NULL AND n > 0").groupBy("fingerprint").agg(F.min("id").alias("id"), F.first("n").alias("n"))
+    members = classes.join(candidates.withColumnRenamed("node", "fingerprint"), "fingerprint").withColumnRenamed("component", "group")
+    members = write_state(members.withColumn("weight", F.greatest("n", F.lit(LEAST_SHINGLES))), "candidates")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    visitor = members.where(F.col("weight") <= BLOCK_SHINGLES // 8).groupBy("group").agg(F.min("fingerprint").alias("visitor"))
+    dealt = _dealt(members.join(visitor, "group", "left").withColumn("guest", F.col("fingerprint").eqNullSafe(F.col("visitor"))))
+    links = write_state(_links(texts, dealt, shingle_words, percent), "links")
+    found = connected_components(links)
+
+    apart = _apart(rows, members, found)
+    if not apart.isEmpty():
+        found = connected_components(links.union(_links(texts, _dealt(apart), shingle_words, percent)))
+    found = found.withColumnRenamed("node", "fingerprint")
 
     # Every document takes the smallest id of its component.
     joined = rows.select("id", "n", "fingerprint").join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))

@@ -64,9 +64,19 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
 
 
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
-    want = {tuple(r) for r in near_duplicates.near_duplicates(docs, "doc_id", "text", shingle_words=2).collect()}
-    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
-    assert {tuple(r) for r in near_duplicates.near_duplicates(docs, "doc_id", "text", shingle_words=2).collect()} == want
+    """A group of near copies, with a chain of texts that each share two thirds with the next."""
+    spark, words = docs.sparkSession, _words(7, 1500).split()
+    chain = [(100 + k, " ".join(words[20 * k : 20 * k + 100]), "s", k) for k in range(70)]
+    near = [(200 + k, " ".join(words[:k] + ["y"] + words[k + 1 : 100]), "s", k) for k in range(0, 90, 3)]
+    table = docs.union(spark.createDataFrame(chain + near, SCHEMA)).cache()
+    want = {tuple(r) for r in near_duplicates.near_duplicates(table, "doc_id", "text", shingle_words=2).collect()}
+    second = []
+    dealt = near_duplicates._dealt
+    monkeypatch.setattr(near_duplicates, "_dealt", lambda members: second.append(members.count()) or dealt(members))
+    monkeypatch.setattr(near_duplicates, "LEAST_SHINGLES", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    assert {tuple(r) for r in near_duplicates.near_duplicates(table, "doc_id", "text", shingle_words=2).collect()} == want
+    assert len(second) == 2 and len({c for i, _, c in want if i and i >= 200}) == 1
 
 
 @pytest.mark.parametrize("common", [1000, 1])
