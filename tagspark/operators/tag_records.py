@@ -183,6 +183,34 @@ def file_line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_marks(lines: DataFrame) -> DataFrame:
+    """Which lines of each file are ``present``, and which of them ``well_formed``, as bitmaps.
+
+    One row per (hour, file) and ``part``, a run of line numbers that one bitmap holds. A line marks
+    the same bit however often it is delivered."""
+    bit = F.bitmap_bit_position("line_no")
+    return lines.groupBy(
+        file_hour("file_name").alias("hour"), "file_name", F.bitmap_bucket_number("line_no").alias("part")
+    ).agg(
+        F.bitmap_construct_agg(bit).alias("present"),
+        F.bitmap_construct_agg(F.when(record_is_well_formed("value"), bit)).alias("well_formed"),
+        F.max("landed_at").alias("landed_at"),
+    )
+
+
+def marked_counts() -> list[Column]:
+    """``lines`` and ``accepted`` of a row of :func:`line_marks`."""
+    return [F.bitmap_count("present").alias("lines"), F.bitmap_count("well_formed").alias("accepted")]
+
+
+def merge_marks(marks: DataFrame) -> DataFrame:
+    """Counts as by :func:`file_line_counts`, in parts, of line marks taken at several times."""
+    merged = marks.groupBy("hour", "file_name", "part").agg(
+        F.bitmap_or_agg("present").alias("present"), F.bitmap_or_agg("well_formed").alias("well_formed"),
+        F.max("landed_at").alias("landed_at"))
+    return merged.select("hour", "file_name", *marked_counts(), "landed_at")
+
+
 def hourly_totals(counts: DataFrame, late_after_hours: int = 2) -> DataFrame:
     """Totals per hour of file counts, which may hold a file's lines in several parts.
 

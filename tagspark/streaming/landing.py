@@ -24,8 +24,8 @@ from tagspark.sources.state import committed_batches, read_committed, write_batc
 RECORD_LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
 ID_LIST_LINE_SCHEMA = "list_name string, line_no bigint, value string"
 TAG_DOC_SCHEMA = "_id string, did string, tags array<string>"
-SEEN_LINE_SCHEMA = "file_name string, line_no bigint, day string"
-FILE_COUNT_SCHEMA = "hour timestamp, file_name string, lines bigint, accepted bigint, landed_at timestamp"
+LINE_MARK_SCHEMA = ("hour timestamp, file_name string, part bigint, present binary, well_formed binary, "
+                    "landed_at timestamp")
 POSITION_SCHEMA = (
     "key string, tag string, pos struct<landed_at: timestamp, file_name: string, line_no: bigint, i: int>"
 )
@@ -73,24 +73,19 @@ def stream_tag_lines_per_hour(spark: SparkSession, landing: str, out: str, check
     """Keep per-hour counts of record files and lines current as files land.
 
     However late a file lands, in however many parts, and however often, each of its lines
-    counts once: a log of counted lines, partitioned by the day in the file name, tells a batch
-    which of its lines are new, and the batch reads only the days that its own files name. Each
-    micro-batch commits the lines it counted and their counts per (hour, file); the current
-    totals follow from those counts.
+    counts once. Each micro-batch commits, for the files of the hours it touched, how many lines it
+    brought and which ones, as bitmaps of line numbers. Put together, the bitmaps of all batches
+    count a repeated line once, so no batch has to look at earlier ones, and its work stays the
+    same however long the stream runs. The current totals follow from the bitmaps.
     """
     lines = _landed(spark, landing, RECORD_LINE_SCHEMA, files_per_batch)
-    day = F.coalesce(F.regexp_extract("file_name", r"tags/(\d{8})\d{2}/", 1), F.lit(""))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        unique = R.dedupe_lines(batch).withColumn("day", F.concat(F.lit("d"), day))
-        days = [r["day"] for r in unique.select("day").distinct().collect()]
-        seen = read_committed(spark, f"{out}/seen", SEEN_LINE_SCHEMA, before=batch_id).where(F.col("day").isin(days))
-        new = unique.join(seen, ["day", "file_name", "line_no"], "left_anti")
-        write_batch_once(R.file_line_counts(new), f"{out}/counts", batch_id)
-        write_batch_once(new.select("file_name", "line_no", "day"), f"{out}/seen", batch_id, partition_by="day")
+        marks = R.line_marks(batch)
+        write_batch_once(marks.select("*", *R.marked_counts()), f"{out}/counts", batch_id)
 
     _run(lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint), available_now)
-    return R.hourly_totals(read_committed(spark, f"{out}/counts", FILE_COUNT_SCHEMA))
+    return R.hourly_totals(R.merge_marks(read_committed(spark, f"{out}/counts", LINE_MARK_SCHEMA)))
 
 
 def stream_merge_tag_records(spark: SparkSession, landing: str, docs: DataFrame, out: str,

@@ -1,9 +1,11 @@
 """Streaming jobs stopped and restarted over hand-made landing folders."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tagspark.operators import campaigns as C
@@ -69,6 +71,21 @@ def test_hourly_stream_counts_once(spark):
     assert (h0.files, h0.lines, h0.accepted, h0.rejected, h0.late_files) == (2, 4, 3, 1, 1)
 
 
+def test_hourly_stream_keeps_little_state(spark):
+    """What batches leave behind grows with the files, not with their lines, and repeats add no counts."""
+    root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    t = dt.datetime(2026, 1, 1, 0, 30)
+    # Made-up lines; the last two numbers lie far from the others.
+    rows = [("tags/2026010100/a.json", n, '{"did":"k","tags":["x"]}' if n % 2 else "bad line", t)
+            for n in [*range(1, 500), 70_000, 5_000_000_000]]
+    for n, part in enumerate([rows[:300], rows[200:], rows]):
+        _drop(spark, root, n, part, t + dt.timedelta(minutes=n))
+    got = L.stream_tag_lines_per_hour(spark, root, out=f"{work}/hourly", checkpoint=f"{work}/ckpt", files_per_batch=1)
+    assert [tuple(r)[1:] for r in got.collect()] == [(1, 501, 250, 251, 0)]
+    left = glob.glob(f"{work}/hourly/**/*.parquet", recursive=True)
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in left) == 7
+
+
 def test_batch_written_once(spark):
     root = tempfile.mkdtemp(prefix="batches-")
     first = write_batch_once(spark.range(3), root, 7)
