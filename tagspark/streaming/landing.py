@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.operators.profiles import lookup_tags
-from tagspark.sources.state import committed_batches, read_committed, write_batch_once
+from tagspark.sources.state import committed_batches, read_committed, write_batch_once, write_state
 
 # Columns of a landed tag record file and of a landed id list file.
 RECORD_LINE_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
@@ -114,7 +114,8 @@ def current_docs(spark: SparkSession, out: str, docs: DataFrame) -> DataFrame:
     """``docs`` with the tags of all committed batches merged in.
 
     To start afresh from a newer table, write this one down and begin a new ``out`` folder."""
-    return R.merge_into_docs(docs, R.tags_in_order(read_committed(spark, out, POSITION_SCHEMA)))
+    new_tags = write_state(R.tags_in_order(read_committed(spark, out, POSITION_SCHEMA)), "record-keys")
+    return R.merge_into_docs(docs, new_tags)
 
 
 def stream_apply_campaigns(spark: SparkSession, landing: str, profiles: DataFrame, lines: DataFrame, out: str,
