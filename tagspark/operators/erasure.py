@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagspark.functions._util import as_col
 from tagspark.functions.ids import IFA_SUFFIX, MD5_SUFFIX
+from tagspark.sources.state import write_state
 
 
 def named_device(c: Column | str) -> Column:
@@ -26,10 +27,18 @@ def record_line_id(c: Column | str) -> Column:
     return F.replace(F.substring_index(after, ",", 1), F.lit('"'), F.lit(""))
 
 
-def split_erased(table: DataFrame, id_value: Column | str, devices: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_erased(table: DataFrame, id_value: Column | str, devices: DataFrame, requested: Column) -> tuple[DataFrame, DataFrame]:
     """Rows of ``table`` that name none of ``devices`` (a ``device`` column), and how many rows of each
-    device go. A row that names no device stays."""
-    rows = table.withColumn("device", named_device(id_value))
-    kept = rows.join(devices, "device", "left_anti").select(table.columns)
-    gone = rows.select("device").join(devices, "device", "left_semi").groupBy("device").agg(F.count("*").alias("rows_erased"))
-    return kept, gone
+    device go. A row that names no device stays.
+
+    ``requested`` is a filter of the devices (see :func:`key_filter.may_be_in`) on a column ``device``. Only the ids that
+    it lets pass are shuffled to be compared. The few that it should not have let pass are then
+    known, so whole rows are kept or dropped where they are read."""
+    # As an array of one, the device is worked out once a row, not at each of the filter's places.
+    rows = table.select("*", F.explode(F.array(named_device(id_value))).alias("device"))
+    suspected = F.col("device").isNotNull() & requested
+    counts = rows.where(suspected).groupBy("device").agg(F.count("*").alias("rows_erased"))
+    named = write_state(counts.join(devices.withColumn("found", F.lit(True)), "device", "left"), "suspected-devices")
+    spared = rows.where(suspected).join(named.where("found IS NULL"), "device", "left_semi")
+    kept = rows.where(~suspected).unionByName(spared).select(table.columns)
+    return kept, named.where("found").select("device", "rows_erased")

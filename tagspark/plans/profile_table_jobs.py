@@ -17,6 +17,7 @@ from tagspark.operators import profiles as P
 from tagspark.operators.authors import AUTHOR_SCHEMA, upsert_authors
 from tagspark.operators.campaigns import list_device_keys
 from tagspark.operators.erasure import named_device, record_line_id, split_erased
+from tagspark.operators.key_filter import may_be_in
 from tagspark.sources.io import read_table, scan_id_text
 from tagspark.sources.state import write_state
 
@@ -94,9 +95,10 @@ def erase_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is written anew without them."""
     requests = read_table(spark, data_dir, "id_list_lines").select(named_device("value").alias("device"))
     devices = write_state(requests.where("device IS NOT NULL").distinct(), "erased-devices")
+    requested = may_be_in(devices, "device", "device")
     gone = []
     for name, id_value in (("profile_store", "_id"), ("profile_loads", "did"), ("tag_docs", "did"), ("tag_record_lines", record_line_id("value"))):
-        kept, erased = split_erased(read_table(spark, data_dir, name), id_value, devices)
+        kept, erased = split_erased(read_table(spark, data_dir, name), id_value, devices, requested)
         write_state(kept, f"{name}-erased")
         gone.append(erased.select("device", F.lit(name).alias("table_name"), "rows_erased"))
     return reduce(DataFrame.unionAll, gone)
