@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tagspark.functions.ids import normalize_device_id, unify_device_key
 from tagspark.functions.tags import join_tags, split_tags_drop_trailing, split_tags_keep_empty
+from tagspark.operators.busy_keys import BUSY_ROWS, split_busy
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
 
 
@@ -89,13 +90,31 @@ def _final_tags(stored: Column, has_add: Column, removed: Column, appended: Colu
     )
 
 
-def campaign_changes(events: DataFrame) -> DataFrame:
+def campaign_changes(events: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Per device touched by a change campaign: whether any add touched it, the tags some
-    remove deleted, and the tags to append with their position.
+    remove deleted, and the tags to append in order.
 
-    Every step is an aggregation by (device, tag) or by device, with map-side partial
-    aggregation; the per-device lists hold at most the device's distinct campaign tags.
+    The events of a device are put in order and applied one after another, which shuffles each
+    event once. Devices with more than ``busy_rows`` events are summed up by (device, tag) instead.
     """
+    few, many = split_busy(events, "_id", busy_rows)
+    return _changes_in_order(few).unionByName(_changes_by_tag(many))
+
+
+def _changes_in_order(events: DataFrame) -> DataFrame:
+    in_order = events.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("ord", "action", "pieces"))).alias("events"))
+    appended = F.aggregate("events", _empty(), lambda tags, e: F.when(
+        e["action"] == "add", F.concat(tags, F.array_except(e["pieces"], tags))).otherwise(F.array_except(tags, e["pieces"])))
+    removed = F.array_distinct(F.flatten(F.filter("events", lambda e: e["action"] == "remove")["pieces"]))
+    return in_order.select(
+        "_id", F.exists("events", lambda e: e["action"] == "add").alias("has_add"), appended.alias("tags"), removed.alias("removed")
+    ).select("_id", "has_add", F.transform("tags", lambda t: F.struct(
+        t.alias("tag"), F.array_contains("removed", t).alias("had_remove"))).alias("appended"), "removed")
+
+
+def _changes_by_tag(events: DataFrame) -> DataFrame:
+    """The same by aggregations with map-side partial results, whose lists hold at most a device's
+    distinct campaign tags."""
     tag_ev = _tag_events(events)
     last_remove = tag_ev.where(F.col("action") == "remove").groupBy("_id", "tag").agg(
         F.max("ord").alias("__r")
@@ -109,7 +128,8 @@ def campaign_changes(events: DataFrame) -> DataFrame:
         F.min(F.struct("ord", "idx")).alias("pos"),
         F.max(F.col("__r").isNotNull()).alias("had_remove"),
     ).groupBy("_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "tag", "had_remove"))).alias("appended")
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "tag", "had_remove"))),
+                    lambda s: F.struct(s["tag"].alias("tag"), s["had_remove"].alias("had_remove"))).alias("appended")
     )
     removed = last_remove.groupBy("_id").agg(F.collect_list("tag").alias("removed"))
     has_add = events.groupBy("_id").agg(F.max(F.col("action") == "add").alias("has_add"))
