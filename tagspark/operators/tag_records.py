@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagspark.functions.tags import split_tags_drop_trailing
+from tagspark.operators.busy_keys import BUSY_ROWS, split_busy
 from tagspark.operators.merge import DEFAULT_BROADCAST_ROWS, merge_changes
 
 # Order in which record lines take effect.
@@ -106,9 +107,17 @@ def _listed(first: DataFrame) -> DataFrame:
     return first.groupBy("key").agg(F.transform(F.sort_array(listed), lambda s: s["tag"]).alias("new_tags"))
 
 
-def new_tags_per_key(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER) -> DataFrame:
-    """Per key, the distinct record tags in order of first appearance, as ``new_tags``."""
-    return _listed(first_positions(records, order))
+def new_tags_per_key(records: DataFrame, order: tuple[str, ...] = APPLY_ORDER, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Per key, the distinct record tags in order of first appearance, as ``new_tags``.
+
+    The records of a key are put in order whole, which shuffles each record once; only those of
+    keys with more than ``busy_rows`` are taken apart into tags first."""
+    few, many = split_busy(records, "key", busy_rows)
+    tags = F.coalesce(F.array_compact("tags"), F.array().cast("array<string>"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, tags.alias("tags"))))
+    listed = few.groupBy("key").agg(in_order.alias("records")).select(
+        "key", F.array_distinct(F.flatten("records.tags")).alias("new_tags"))
+    return listed.unionByName(_listed(first_positions(many, order)))
 
 
 def object_id_of(key: Column) -> Column:
