@@ -39,6 +39,8 @@ def split_erased(table: DataFrame, id_value: Column | str, devices: DataFrame, r
     suspected = F.col("device").isNotNull() & requested
     counts = rows.where(suspected).groupBy("device").agg(F.count("*").alias("rows_erased"))
     named = write_state(counts.join(devices.withColumn("found", F.lit(True)), "device", "left"), "suspected-devices")
-    spared = rows.where(suspected).join(named.where("found IS NULL"), "device", "left_semi")
+    # Written apart, the ids let pass by chance are seen to be few, and are broadcast.
+    by_chance = write_state(named.where("found IS NULL").select("device"), "spared-devices")
+    spared = rows.where(suspected).join(by_chance, "device", "left_semi")
     kept = rows.where(~suspected).unionByName(spared).select(table.columns)
     return kept, named.where("found").select("device", "rows_erased")
