@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.operators.profiles import lookup_tags
+from tagspark.sources.io import stored_bytes
 from tagspark.sources.state import committed_batches, read_committed, write_batch_once, write_state
 
 # Columns of a landed tag record file and of a landed id list file.
@@ -34,15 +35,16 @@ CAMPAIGN_SCHEMA = "campaign_id bigint, list_name string, action string, tags str
 PROFILE_VERSION_SCHEMA = "_id string, tags array<string>, os string, version bigint"
 APPLIED_SCHEMA = "campaign_id bigint, action string, issued_at timestamp"
 
+#: A batch that is limited by the size of a table may always take this much, about what one task reads.
+MIN_BATCH_BYTES = 128 << 20
 
-def _landed(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+
+def _landed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None,
+            bytes_per_batch: int | None = None) -> DataFrame:
+    """New files as a stream; a batch takes whole files up to the number or the bytes given, at least one."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-        .select(*cols)
-    )
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path).select(*cols)
 
 
 def _run(writer, available_now: bool) -> None:
@@ -54,14 +56,20 @@ def _run(writer, available_now: bool) -> None:
 
 
 def stream_id_list_lookups(spark: SparkSession, landing: str, profiles: DataFrame, out: str,
-                           checkpoint: str, files_per_batch: int = 16, available_now: bool = True) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = None,
+                           available_now: bool = True) -> DataFrame:
     """Look up every listed device's tags as id list files land.
 
     A stream-static join with the profile table; the file sink and the checkpoint give
     each landed list exactly one set of output rows across stops and restarts. Returns the
     rows written so far.
+
+    Every micro-batch reads the whole profile table. So that a backlog of many lists does not read it
+    over and over, a batch takes the lists that wait, up to as many bytes as the table has; the work then
+    grows with the lists and the table, not with their product. ``files_per_batch`` sets a number of
+    files instead.
     """
-    lines = _landed(spark, landing, ID_LIST_LINE_SCHEMA, files_per_batch)
+    lines = _landed(spark, landing, ID_LIST_LINE_SCHEMA, files_per_batch, max(stored_bytes(profiles), MIN_BATCH_BYTES))
     hits = lookup_tags(lines, profiles, keep=("list_name", "line_no"))
     writer = hits.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     _run(writer, available_now)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagspark.operators import campaigns as C
 from tagspark.operators import tag_records as R
 from tagspark.plans.record_jobs import merge_record_lines
-from tagspark.sources.state import committed_batches, write_batch_once
+from tagspark.sources.state import committed_batches, write_batch_once, write_state
 from tagspark.streaming import landing as L
 from tests.conftest import rows_of_spark
 
@@ -56,6 +56,25 @@ def test_merge_stream_resumes_after_stop(spark):
     assert len(committed_batches(spark, f"{work}/docs")) == 2
 
 
+def test_backlog_of_id_lists_reads_the_profiles_once(spark):
+    """Lists that wait are looked up together, and a restart looks up only those that landed since."""
+    root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    profiles = write_state(spark.createDataFrame([("k1", ["x", "y"]), ("k2", [])], "_id string, tags array<string>"), "profiles")
+    args = dict(out=f"{work}/lookups", checkpoint=f"{work}/ckpt")
+
+    def drop(names):
+        lists = spark.createDataFrame([(n, i, k) for n in names for i, k in enumerate(["k1", "k2", "k3"])], L.ID_LIST_LINE_SCHEMA)
+        lists.withColumn("list", F.col("list_name")).repartition("list").write.mode("append").partitionBy("list").parquet(root)
+
+    drop([f"l{n}" for n in range(20)])
+    L.stream_id_list_lookups(spark, root, profiles, **args)
+    assert len(glob.glob(f"{work}/ckpt/commits/[0-9]*")) == 1
+    drop(["l20"])
+    got = L.stream_id_list_lookups(spark, root, profiles, **args)
+    assert sorted(map(tuple, got.collect())) == sorted(
+        (f"l{n}", i, k, tags) for n in range(21) for i, k, tags in [(0, "k1", "x,y"), (1, "k2", "")])
+
+
 def test_hourly_stream_counts_once(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     work = tempfile.mkdtemp(prefix="stream-")
