@@ -100,6 +100,15 @@ def test_repeated_passages_equal_counting_all_strings(docs, empty, monkeypatch,
     assert repeated_passages.repeated_passages(empty, "doc_id", "text").count() == 0
 
 
+def test_text_without_its_repeated_passages(spark):
+    """The text is what is left of the words around a passage that two documents share; others stay whole."""
+    shared = " ".join(f"é{n * n}" for n in range(120))
+    rows = [(1, f"one {shared} two"), (2, f"2 {shared}!"), (3, "ein größerer Text"), (4, None)]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    # The space before the passage stands in both texts.
+    assert dict(got.select("doc_id", "text").collect()) == {1: "one two", 2: "2!", 3: "ein größerer Text", 4: ""}
+
+
 def test_benchmark_hits_equal_window_search(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = [("i1", " ".join(texts[8].split()[10:40])), ("i2", "ONE"), ("i3", None), ("i4", "!!"), ("i1", "a, B"), (None, "ab")]
