@@ -50,10 +50,14 @@ def record_key(line: Column | str) -> Column:
 
 @dataclass
 class ParsedRecords:
-    """Accepted records ``(…, key, tags)`` and rejected lines with their original value."""
+    """Accepted records ``(…, key, tags)`` and rejected lines with their original value.
+
+    Both are parts of ``cut``. Whoever uses both, or one of them more than once, may persist it, so that the
+    lines are read and cut once."""
 
     records: DataFrame
     rejects: DataFrame
+    cut: DataFrame
 
 
 def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file_name", "line_no", "landed_at")
@@ -63,15 +67,17 @@ def parse_records(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     Lines of three characters or fewer are dropped, neither accepted nor rejected. An empty tag
     list ``[]`` gives the one tag ``''``. One per-row pass; no shuffle.
     """
-    long_enough = lines.where(F.char_length(value) > 3)
     ok = record_is_well_formed(value)
-    # Each select is one step of the cut, so that no text is lowered or cut twice.
-    lowered = long_enough.where(ok).select(*keep, F.lower(value).alias("__line"))
-    cut = lowered.select(*keep, record_key("__line").alias("key"), _between(F.col("__line"), "[", "]").alias("__tags"))
-    text = cut.withColumn("__tags", F.replace("__tags", F.lit('"'), F.lit("")))
+    # Each select is one step of the cut, so that no text is lowered or cut twice. A line is either cut or kept whole.
+    lowered = lines.where(F.char_length(value) > 3).select(
+        *keep, F.when(~ok, F.col(value)).alias("__rejected"), F.when(ok, F.lower(value)).alias("__line"))
+    texts = lowered.select(*keep, "__rejected", record_key("__line").alias("key"),
+                           F.replace(_between(F.col("__line"), "[", "]"), F.lit('"'), F.lit("")).alias("__tags"))
     tags = F.when(F.col("__tags") == "", F.array(F.lit(""))).otherwise(split_tags_drop_trailing("__tags"))
-    rejects = long_enough.where(~ok).select(*keep, F.col(value))
-    return ParsedRecords(text.select(*keep, "key", tags.alias("tags")), rejects)
+    cut = texts.select(*keep, "__rejected", "key", tags.alias("tags"))
+    rejected = F.col("__rejected").isNotNull()
+    return ParsedRecords(cut.where(~rejected).select(*keep, "key", "tags"),
+                         cut.where(rejected).select(*keep, F.col("__rejected").alias(value)), cut)
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:

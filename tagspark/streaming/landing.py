@@ -12,6 +12,7 @@ delivery, say); only the named columns are read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,8 +112,13 @@ def stream_merge_tag_records(spark: SparkSession, landing: str, docs: DataFrame,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         parsed = R.parse_records(batch)
-        write_batch_once(parsed.rejects, rejects, batch_id)
-        write_batch_once(R.first_positions(parsed.records), out, batch_id)
+        # Both outputs come from one reading of the files; on disk it takes no memory from the tasks.
+        parsed.cut.persist(StorageLevel.DISK_ONLY)
+        try:
+            write_batch_once(parsed.rejects, rejects, batch_id)
+            write_batch_once(R.first_positions(parsed.records), out, batch_id)
+        finally:
+            parsed.cut.unpersist()
 
     _run(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), available_now)
     return current_docs(spark, out, docs)

@@ -40,6 +40,20 @@ def test_cut_by_position(spark):
     assert sorted(r.line_no for r in parsed.rejects.collect()) == [5, 6]
 
 
+def test_cut_of_missing_and_odd_lines(spark):
+    """Every line over three characters is accepted or rejected, once for each copy; made-up lines."""
+    texts = [None, "", "abc", "abcd", "::::", '{"did":"","tags":[,,]}', '{"did":"K","tags":["a",,"B"]}', '{"did":"K","tags":["a",,"B"]}', "]:,["]
+    lines = spark.createDataFrame([(None if n == 3 else "a", n, v) for n, v in enumerate(texts)], "file_name string, line_no int, value string")
+    parsed = R.parse_records(lines, keep=("file_name", "line_no"))
+    records = [("a", 5, "", []), ("a", 6, "k", ["a", "", "b"]), ("a", 7, "k", ["a", "", "b"])]
+    rejects = [("a", 4, "::::"), ("a", 8, "]:,["), (None, 3, "abcd")]
+    for _ in range(2):
+        assert sorted(map(tuple, parsed.records.collect())) == records
+        assert sorted(map(tuple, parsed.rejects.collect()), key=str) == rejects
+        parsed.cut.persist()
+    parsed.cut.unpersist()
+
+
 def test_merge_extends_lowest_id_and_inserts(spark):
     docs = spark.createDataFrame(
         [("b1", "k", ["x"]), ("a1", "k", None), ("c1", "z", ["q", "q"])],

@@ -56,6 +56,25 @@ def test_merge_stream_resumes_after_stop(spark):
     assert len(committed_batches(spark, f"{work}/docs")) == 2
 
 
+def test_merge_stream_reads_each_batch_once(spark, monkeypatch):
+    """Rejects and positions come from one cut of the landed lines, which is given up after the batch."""
+    root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    for n, (rows, when) in enumerate(_files()):
+        _drop(spark, root, n, rows, when)
+    plans = []
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_batch_once(df, *args)
+
+    monkeypatch.setattr(L, "write_batch_once", write)
+    docs = spark.createDataFrame([], "_id string, did string, tags array<string>")
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    L.stream_merge_tag_records(spark, root, docs, out=f"{work}/docs", rejects=f"{work}/rejects", checkpoint=f"{work}/ckpt")
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
+
+
 def test_backlog_of_id_lists_reads_the_profiles_once(spark):
     """Lists that wait are looked up together, and a restart looks up only those that landed since."""
     root, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
