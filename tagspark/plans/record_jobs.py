merge_tag_record_files: read and cut the record lines once

Symptom: The merge scanned and cut all text files four times: for the rejects, to count busy keys, and for the tags of each kind of key.
Evidence: On 1.6 million record lines the query read 11,492,367 rows, and four stages scanned 1,600,000 lines each.
Fix: The cut lines are persisted on disk while rejects and new tags are written from them, and then released.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1228 -> 916 s, shuffle 4.36 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5191 -> 3619 s, shuffle 26.14 -> 27.11 GB, spill 0.00 -> 0.00 GB, read 43.57 -> 41.91 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1134 -> 891 s, shuffle 4.36 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +47,13 @@ def merge_record_lines(docs: DataFrame, lines: DataFrame, order: tuple[str, ...]
     folder and read back.
     """
     parsed = R.parse_records(lines, keep=order)
-    rejects = write_state(parsed.rejects, "record-rejects")
-    new_tags = write_state(R.new_tags_per_key(parsed.records, order), "record-keys")
+    # The rejects, the busy keys and the tags of both kinds of keys all come from one reading of the lines.
+    parsed.cut.persist(StorageLevel.DISK_ONLY)
+    try:
+        rejects = write_state(parsed.rejects, "record-rejects")
+        new_tags = write_state(R.new_tags_per_key(parsed.records, order), "record-keys")
+    finally:
+        parsed.cut.unpersist()
     n_keys, change_bytes = change_set_size(new_tags)
     log.info("record lines rejected: %d, keys merged: %d", rejects.count(), n_keys)
     return write_state(R.merge_into_docs(docs, new_tags, change_rows=n_keys, change_bytes=change_bytes),

@@ -7,6 +7,7 @@ import pytest
 from tagspark.operators import tag_records as R
 from tagspark.plans import record_jobs as J
 from tagspark.plans import record_sql as S
+from tagspark.sources.state import write_state
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -80,3 +81,22 @@ def test_merge_extends_lowest_id_and_inserts(spark):
         "c1": ("z", ["q", "q"]),
         new_id: ("new", ["m", "n"]),
     }
+
+
+def test_merge_reads_the_lines_once(spark, monkeypatch):
+    """Rejects and new tags come from one cut of the lines, which is given up after the merge."""
+    plans = {}
+
+    def write(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write_state(df, name)
+
+    monkeypatch.setattr(J, "write_state", write)
+    docs = spark.createDataFrame([("d", "k", ["x"])], "_id string, did string, tags array<string>")
+    lines = spark.createDataFrame([("a", 1, '{"did":"k","tags":["y"]}'), ("a", 2, "bad line"), ("a", 3, None)],
+                                  "file_name string, line_no int, value string")
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    merged = J.merge_record_lines(docs, lines, order=("file_name", "line_no"))
+    assert [tuple(r) for r in merged.collect()] == [("d", "k", ["x", "y"])]
+    assert all("InMemoryTableScan" in plans[name] for name in ("record-rejects", "record-keys"))
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
